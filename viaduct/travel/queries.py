@@ -304,3 +304,69 @@ def approx_trip_cost_quantiles(spark, folder):
 def approx_distinct_destinations_by_agency(spark, folder):
     s = _silver(spark, folder)
     return insights.approx_distinct_destinations_by_agency(s.trips, s.legs)
+
+
+# Jobs that write catalog tables --------------------------------------------------
+# These run against the session's warehouse database ``travel``.
+
+def _warehouse(spark):
+    from viaduct.sources.catalog import Warehouse
+
+    return Warehouse(spark)
+
+
+def silver_quarantine(spark, folder):
+    """Transform job: writes accepted silver tables and rejected rows; returns counts."""
+    from viaduct.plans import jobs
+
+    return jobs.silver_quarantine(spark, _raw(spark, folder), _warehouse(spark))
+
+
+def gold_publish(spark, folder):
+    """Transform, then publish the seven rankings as gold tables and views."""
+    from viaduct.plans import jobs
+
+    wh = _warehouse(spark)
+    jobs.silver_quarantine(spark, _raw(spark, folder), wh)
+    return jobs.gold_publish(spark, jobs.silver_tables(wh), wh)
+
+
+def table_query(spark, folder):
+    """Publish gold, then read the top-agencies view back in rank order."""
+    from viaduct.plans import jobs
+
+    gold_publish(spark, folder).collect()
+    return jobs.read_gold(_warehouse(spark), "top_agencies_by_cost")
+
+
+def audit_report(spark, folder):
+    """Transform, then publish the audit report over raw tables and silver tables."""
+    from viaduct.plans import jobs
+
+    wh = _warehouse(spark)
+    raw = _raw(spark, folder)
+    jobs.silver_quarantine(spark, raw, wh)
+    silver = jobs.silver_tables(wh)
+    return jobs.publish_audit_report(spark, lambda e: getattr(raw, e), lambda e: getattr(silver, e), wh)
+
+
+def table_append(spark, folder):
+    """Append raw payments twice (and an empty input) to one table; content with copies."""
+    from viaduct.plans import tables
+
+    return tables.append_twice(spark, _raw(spark, folder).payments, _warehouse(spark), "raw_payments_appended")
+
+
+def raw_reload(spark, folder):
+    """Reload raw legs three times into the raw_legs table; content with copies."""
+    from viaduct.plans import tables
+
+    return tables.reload_times(spark, _raw(spark, folder).legs, _warehouse(spark), LEGS.raw_name, times=3)
+
+
+def silver_partitioned_write(spark, folder):
+    """Accepted silver trips written partitioned by start year and month, summarised per partition."""
+    from viaduct.plans import tables
+
+    trips = _silver(spark, folder).trips
+    return tables.partitioned_trips(spark, trips, _warehouse(spark), "silver_trips_by_month")
