@@ -62,13 +62,22 @@ def parse_delimited(
 
     n = len(columns)
     odd: list[str] = []
+    too_long: list[tuple[int, str]] = []
 
     def handler(row) -> str:
+        # Arrow ignores exceptions raised here, so long lines are noted and
+        # raised after the batch.
         if row.actual_columns > n and long_lines == "fail":
-            raise LongLineError(f"{source}: line with {row.actual_columns} fields, {n} declared: {row.text[:200]!r}")
-        odd.append(row.text)
+            too_long.append((row.actual_columns, row.text))
+        else:
+            odd.append(row.text)
         return "skip"
 
+    def check_long() -> None:
+        if too_long:
+            fields, text = too_long[0]
+            raise LongLineError(f"{source}: line with {fields} fields, {n} declared: {text[:200]!r}")
+
     def finish(batch_cols: dict[str, pa.Array], size: int, fields, lines) -> pa.RecordBatch:
         out = dict(batch_cols)
         if FIELDS in extras:
@@ -108,9 +117,11 @@ def parse_delimited(
         ),
     )
     for batch in reader:
+        check_long()
         if batch.num_rows:
             yield finish({c: batch.column(c) for c in columns}, batch.num_rows, None, None)
         yield from flush_odd()
+    check_long()
     yield from flush_odd()
 
 
