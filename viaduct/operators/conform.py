@@ -9,14 +9,14 @@ code-generated pass over the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viaduct.functions import blank_to_null, char_length, parse_dayfirst_date, parse_int, parse_locale_decimal
-from viaduct.spec import CLEAN, COPY, DATE, DECIMAL, INT, TableSpec
+from viaduct.spec import CLEAN, COPY, DATE, DECIMAL, INT, PARSED_KINDS, TEXT_KINDS, TableSpec
 
 REASONS = "reasons"
 SILVER_PREFIX = "silver__"
@@ -27,6 +27,13 @@ class Conversion(NamedTuple):
     value: Column
     type_error: Column | None
     width_error: Column | None
+    blank: Column | None = None
+
+
+# Derives further silver columns from the converted ones, given by name.
+Derive = Callable[[dict[str, Column]], list[Conversion]]
+
+_BLANK_PREFIX = "blank__"
 
 
 def _or_all(cols: Sequence[Column]) -> Column:
@@ -37,7 +44,7 @@ def _or_all(cols: Sequence[Column]) -> Column:
 
 
 def conversions(spec: TableSpec) -> list[Conversion]:
-    """One Conversion per carried column, in raw order."""
+    """One Conversion per carried column, in raw order, as expressions over the raw columns."""
     out = []
     for col in spec.kept:
         src = F.col(col.name)
@@ -46,29 +53,41 @@ def conversions(spec: TableSpec) -> list[Conversion]:
             out.append(Conversion(col.name, value, None, char_length(value) > F.lit(col.width)))
         elif col.kind == DECIMAL:
             p = parse_locale_decimal(src)
-            out.append(Conversion(col.name, p.value, ~p.valid, None))
+            out.append(Conversion(col.name, p.value, ~p.valid, None, p.blank))
         elif col.kind == DATE:
             p = parse_dayfirst_date(src)
-            out.append(Conversion(col.name, p.value, ~p.valid, None))
+            out.append(Conversion(col.name, p.value, ~p.valid, None, p.blank))
         elif col.kind == INT:
             p = parse_int(src)
             # A blank integer is missing, not malformed; not-null rules catch it.
-            out.append(Conversion(col.name, p.value, ~p.blank & p.value.isNull(), None))
+            out.append(Conversion(col.name, p.value, ~p.blank & p.value.isNull(), None, p.blank))
         else:
             raise ValueError(f"unknown conversion {col.kind!r} for {col.name}")
     return out
 
 
-def silver_select(spec: TableSpec, derived: Sequence[Conversion] = (), prefix: str = "") -> list[Column]:
-    """Silver columns (invalid values as NULL), without the id column."""
-    convs = conversions(spec) + list(derived)
-    return [c.value.alias(prefix + c.name) for c in convs]
+def silver_frame(raw: DataFrame, spec: TableSpec, derive: Derive | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, then the silver columns (invalid values as NULL), without ids.
+
+    Conversions run in one projection and derived columns in the next, so each
+    value is parsed once however many derived columns read it.
+    """
+    convs = conversions(spec)
+    parsed = raw.select(*[F.col(k) for k in keep], *[c.value.alias(c.name) for c in convs])
+    if derive is None:
+        return parsed
+    derived = derive({c.name: F.col(c.name) for c in convs})
+    return parsed.select("*", *[d.value.alias(d.name) for d in derived])
+
+
+def silver_names(spec: TableSpec) -> list[str]:
+    return [c.name for c in spec.kept] + list(spec.derived)
 
 
 def classify(
     raw: DataFrame,
     spec: TableSpec,
-    derived: Sequence[Conversion] = (),
+    derive: Derive | None = None,
     extra_reasons: Sequence[tuple[str, Column]] = (),
 ) -> DataFrame:
     """Raw columns, prefixed silver columns and a ``reasons`` array.
@@ -78,37 +97,54 @@ def classify(
     cleaning), ``not_null`` and ``check`` (enforced ``>= 0``), followed by
     ``extra_reasons`` evaluated on the same row (raw and prefixed silver columns
     are both visible to them).
+
+    Three projections: parse every value once, derive from the parsed values,
+    then test the parsed values. Spark keeps them apart rather than inlining a
+    parse into every test that reads it, so generated code stays small.
     """
-    convs = conversions(spec) + list(derived)
-    by_name = {c.name: c for c in convs}
-    type_errors = [c.type_error for c in convs if c.type_error is not None]
-    width_errors = [c.width_error for c in convs if c.width_error is not None]
+    convs = conversions(spec)
+    p = SILVER_PREFIX
+    parsed = raw.select(
+        *[F.col(c) for c in raw.columns],
+        *[c.value.alias(p + c.name) for c in convs],
+        *[c.blank.alias(_BLANK_PREFIX + c.name) for c in convs if c.blank is not None],
+    )
+    derived = derive({c.name: F.col(p + c.name) for c in convs}) if derive else []
+    if derived:
+        parsed = parsed.select("*", *[d.value.alias(p + d.name) for d in derived])
+
+    def v(name: str) -> Column:
+        return F.col(p + name)
+
+    type_errors = [
+        (~F.col(_BLANK_PREFIX + c.name) & v(c.name).isNull()) for c in convs if c.blank is not None
+    ] + [d.type_error for d in derived if d.type_error is not None]
+    width = {c.name: c for c in spec.kept if c.kind in TEXT_KINDS}
+    width_errors = [char_length(v(n)) > F.lit(c.width) for n, c in width.items()]
     reasons: list[tuple[str, Column]] = []
     if type_errors:
         reasons.append(("type", _or_all(type_errors)))
     if width_errors:
         reasons.append(("width", _or_all(width_errors)))
     if spec.not_null:
-        reasons.append(("not_null", _or_all([by_name[n].value.isNull() for n in spec.not_null])))
+        reasons.append(("not_null", _or_all([v(n).isNull() for n in spec.not_null])))
     if spec.non_negative:
-        reasons.append(("check", _or_all([by_name[n].value < F.lit(0) for n in spec.non_negative])))
-    staged = raw.select(
-        *[F.col(c) for c in raw.columns],
-        *[c.value.alias(SILVER_PREFIX + c.name) for c in convs],
-        F.array(*[F.when(pred, F.lit(name)) for name, pred in reasons] or [F.lit(None).cast("string")]).alias(REASONS),
-    )
-    for name, pred in extra_reasons:
-        staged = staged.withColumn(REASONS, F.concat(F.col(REASONS), F.array(F.when(pred, F.lit(name)))))
-    return staged.withColumn(REASONS, F.array_compact(F.col(REASONS)))
+        reasons.append(("check", _or_all([v(n) < F.lit(0) for n in spec.non_negative])))
+    reasons += list(extra_reasons)
+    # concat of one-element-or-empty arrays, not array_compact: that one is a
+    # lambda filter, which Spark evaluates without code generation.
+    none = F.array().cast("array<string>")
+    hits = [F.when(F.coalesce(pred, F.lit(False)), F.array(F.lit(name))).otherwise(none) for name, pred in reasons]
+    flagged = parsed.select("*", (F.concat(*hits) if hits else none).alias(REASONS))
+    return flagged.drop(*[_BLANK_PREFIX + c.name for c in convs if c.blank is not None])
 
 
-def reason_names(spec: TableSpec, derived: Sequence[Conversion] = (), extra: Sequence[str] = ()) -> list[str]:
+def reason_names(spec: TableSpec, extra: Sequence[str] = ()) -> list[str]:
     """The reasons ``classify`` can report for this spec, in report order."""
-    convs = conversions(spec) + list(derived)
     names = []
-    if any(c.type_error is not None for c in convs):
+    if any(c.kind in PARSED_KINDS for c in spec.kept) or spec.derived:
         names.append("type")
-    if any(c.width_error is not None for c in convs):
+    if any(c.kind in TEXT_KINDS for c in spec.kept):
         names.append("width")
     if spec.not_null:
         names.append("not_null")
@@ -117,9 +153,9 @@ def reason_names(spec: TableSpec, derived: Sequence[Conversion] = (), extra: Seq
     return names + list(extra)
 
 
-def silver_from_classified(classified: DataFrame, spec: TableSpec, derived: Sequence[Conversion] = ()) -> DataFrame:
+def silver_from_classified(classified: DataFrame, spec: TableSpec) -> DataFrame:
     """Silver table columns, in spec order, from a ``classify`` result."""
-    names = [c.name for c in conversions(spec)] + [c.name for c in derived]
+    names = silver_names(spec)
     cols = []
     if spec.id_column:
         if spec.id_generated:

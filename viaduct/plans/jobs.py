@@ -15,11 +15,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from viaduct.sources.catalog import Scratch, Warehouse
+from viaduct.sources.catalog import (
+    Scratch,
+    Warehouse,
+    fingerprint,
+    folder_exists,
+    publish_folder,
+    remove_own_folder,
+    shared_dir,
+)
 from viaduct.sources.delimited import read_zip_members
 from viaduct.travel import audit, rankings
 from viaduct.travel.model import ALL, member_name
-from viaduct.travel.silver import Quarantine, RawTables, Silver, classify_trips, project, quarantine
+from viaduct.travel.silver import (
+    Quarantine,
+    RawTables,
+    Silver,
+    classify_trips,
+    project,
+    quarantine,
+    raw_path,
+    read_raw_parquet,
+)
 
 REJECTS_TABLE = "silver_rejects"
 REPORT_TABLE = "audit_report"
@@ -135,6 +152,33 @@ def silver_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) ->
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
+def materialized_silver(spark: SparkSession, folder: str) -> Silver:
+    """Accepted silver tables of the raw Parquet tables in ``folder``, transformed once.
+
+    The transform's output is kept in the shared checkpoint folder under a
+    fingerprint of the raw files (names, lengths, modification times); later
+    queries over the same raw files read it instead of re-running the
+    quarantine, and a change to any raw file gives a new fingerprint. The
+    folder appears in one rename once all four tables are written.
+    """
+    key = fingerprint(spark, [raw_path(folder, spec) for spec in ALL])
+    target = f"{shared_dir(spark).rstrip('/')}/viaduct-silver/{key}"
+    if not folder_exists(spark, target):
+        raw = read_raw_parquet(spark, folder)
+        staging = f"{target}.{uuid.uuid4().hex}.tmp"
+        try:
+            with Scratch(spark, "silver") as scratch:
+                staged = _staged_quarantine(raw, scratch)
+                for spec in ALL:
+                    staged.accepted(spec).write.parquet(f"{staging}/{spec.silver_name}")
+            if not publish_folder(spark, staging, target):
+                remove_own_folder(spark, staging)
+        except BaseException:
+            remove_own_folder(spark, staging)
+            raise
+    return Silver(*(spark.read.parquet(f"{target}/{spec.silver_name}") for spec in ALL))
+
+
 # Analyse -----------------------------------------------------------------------
 
 def gold_publish(spark: SparkSession, silver: Silver, warehouse: Warehouse) -> DataFrame:

@@ -52,6 +52,35 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths``: name, length and modification time."""
+    import hashlib
+
+    digest = hashlib.sha256()
+    for path in paths:
+        p, fs = _hadoop_path(spark, path)
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            f = files.next()
+            entries.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+        digest.update(("\n".join(sorted(entries)) + "\n").encode())
+    return digest.hexdigest()[:32]
+
+
+def publish_folder(spark: SparkSession, staging: str, target: str) -> bool:
+    """Moves a finished staging folder to ``target`` in one rename; False if another run got there first."""
+    src, fs = _hadoop_path(spark, staging)
+    dst, _ = _hadoop_path(spark, target)
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 class Scratch:
     """A fresh folder under the shared checkpoint dir, removed when the block ends."""
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viaduct.functions import char_length, parse_dayfirst_date, parse_int, parse_locale_decimal
+from viaduct.operators.conform import silver_frame
 from viaduct.operators.constraints import count_violations, foreign_key_violations, key_violations, unique_violations
 from viaduct.spec import DATE, DECIMAL, INT
 from viaduct.travel.model import ALL, CHILDREN, LEGS, PAYMENTS, TICKETS, TRIPS
-from viaduct.operators.conform import silver_select
 
 
 def check_primary_key(raw_trips: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def check_not_null(raw) -> DataFrame:
 
 def _project_no_ids(raw: DataFrame, spec) -> DataFrame:
     """Silver columns without generating ids, for checks that never read the id."""
-    return raw.select(*silver_select(spec))
+    return silver_frame(raw, spec)
 
 
 def check_condition(raw) -> DataFrame:

@@ -2,8 +2,9 @@
 the raw tables as ``raw_trips.parquet``, ``raw_tickets.parquet``,
 ``raw_payments.parquet`` and ``raw_legs.parquet``, and returns a DataFrame.
 
-Queries over "accepted" rows first run the quarantine (raw -> silver with every
-constraint checked) and read only the rows it accepts.
+Queries over "accepted" rows read the rows the quarantine (raw -> silver with
+every constraint checked) accepts; the transform runs once per set of raw files
+and its silver output is reused by every later query over the same files.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ def _raw(spark: SparkSession, folder: str) -> RawTables:
 
 
 def _silver(spark: SparkSession, folder: str) -> Silver:
-    q = quarantine(_raw(spark, folder))
-    return Silver(*(q.accepted(spec) for spec in ALL))
+    """Accepted silver rows of the raw tables in ``folder`` (transformed once, then reused)."""
+    from viaduct.plans.jobs import materialized_silver
+
+    return materialized_silver(spark, folder)
 
 
 # Raw -> silver ---------------------------------------------------------------
@@ -323,12 +326,10 @@ def silver_quarantine(spark, folder):
 
 
 def gold_publish(spark, folder):
-    """Transform, then publish the seven rankings as gold tables and views."""
+    """Publish the seven rankings of the accepted silver rows as gold tables and views."""
     from viaduct.plans import jobs
 
-    wh = _warehouse(spark)
-    jobs.silver_quarantine(spark, _raw(spark, folder), wh)
-    return jobs.gold_publish(spark, jobs.silver_tables(wh), wh)
+    return jobs.gold_publish(spark, _silver(spark, folder), _warehouse(spark))
 
 
 def table_query(spark, folder):
@@ -340,14 +341,12 @@ def table_query(spark, folder):
 
 
 def audit_report(spark, folder):
-    """Transform, then publish the audit report over raw tables and silver tables."""
+    """Publish the audit report over the raw tables and their accepted silver rows."""
     from viaduct.plans import jobs
 
-    wh = _warehouse(spark)
     raw = _raw(spark, folder)
-    jobs.silver_quarantine(spark, raw, wh)
-    silver = jobs.silver_tables(wh)
-    return jobs.publish_audit_report(spark, lambda e: getattr(raw, e), lambda e: getattr(silver, e), wh)
+    silver = _silver(spark, folder)
+    return jobs.publish_audit_report(spark, lambda e: getattr(raw, e), lambda e: getattr(silver, e), _warehouse(spark))
 
 
 def table_append(spark, folder):

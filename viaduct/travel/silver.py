@@ -20,10 +20,10 @@ from viaduct.operators.conform import (
     SILVER_PREFIX,
     Conversion,
     classify,
-    conversions,
     reason_names,
+    silver_frame,
     silver_from_classified,
-    silver_select,
+    silver_names,
 )
 from viaduct.operators.constraints import duplicated_keys
 from viaduct.operators.joins import has_parent_flag
@@ -43,10 +43,14 @@ class RawTables:
         return getattr(self, spec.entity)
 
 
+def raw_path(folder: str, spec: TableSpec) -> str:
+    return f"{folder.rstrip('/')}/{spec.raw_name}.parquet"
+
+
 def read_raw_parquet(spark: SparkSession, folder: str) -> RawTables:
     """The four raw tables stored as ``<folder>/<raw_name>.parquet``."""
     frames = {
-        spec.entity: spark.read.schema(spec.raw_schema()).parquet(f"{folder.rstrip('/')}/{spec.raw_name}.parquet")
+        spec.entity: spark.read.schema(spec.raw_schema()).parquet(raw_path(folder, spec))
         for spec in ALL
     }
     return RawTables(**frames)
@@ -57,9 +61,8 @@ def read_raw_tables(spark: SparkSession, names: dict[str, str]) -> RawTables:
     return RawTables(**{spec.entity: spark.table(names[spec.entity]) for spec in ALL})
 
 
-def trip_derived() -> list[Conversion]:
+def trip_derived(v: dict[str, Column]) -> list[Conversion]:
     """total_cost (net of refund) and duration_days, from the converted trip columns."""
-    v = {c.name: c.value for c in conversions(TRIPS)}
     parts = (v["per_diem"], v["fares"], v["other_costs"], v["refund"])
     return [
         Conversion("total_cost", net_total(*parts), net_total_overflows(*parts), None),
@@ -67,8 +70,8 @@ def trip_derived() -> list[Conversion]:
     ]
 
 
-def _derived(spec: TableSpec) -> list[Conversion]:
-    return trip_derived() if spec is TRIPS else []
+def _derived(spec: TableSpec):
+    return trip_derived if spec is TRIPS else None
 
 
 def number_tickets(raw_tickets: DataFrame) -> DataFrame:
@@ -80,6 +83,8 @@ def project(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Silver projection of every raw row, columns in silver order."""
     if spec.id_generated:
         raw = number_tickets(raw)
+    keep = [spec.id_column] if spec.id_generated else []
+    silver = silver_frame(raw, spec, _derived(spec), keep=keep)
     head: list[Column] = []
     if spec.id_column:
         head.append(
@@ -87,7 +92,7 @@ def project(raw: DataFrame, spec: TableSpec) -> DataFrame:
             if spec.id_generated
             else F.lit(None).cast("int").alias(spec.id_column)
         )
-    return raw.select(*head, *silver_select(spec, _derived(spec)))
+    return silver.select(*head, *silver_names(spec))
 
 
 def project_trips(raw: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ def project_legs(raw: DataFrame) -> DataFrame:
 def reasons_of(spec: TableSpec) -> list[str]:
     """Reasons a table's rows can be rejected for, in report order."""
     extra = ["key"] if spec is TRIPS else ["parent"]
-    return reason_names(spec, _derived(spec), extra)
+    return reason_names(spec, extra)
 
 
 def classify_trips(raw_trips: DataFrame) -> DataFrame:
@@ -117,7 +122,7 @@ def classify_trips(raw_trips: DataFrame) -> DataFrame:
     dup = duplicated_keys(raw_trips, "trip_id").withColumn("_dup", F.lit(True))
     marked = raw_trips.join(dup, "trip_id", "left")
     key_broken = F.col("trip_id").isNull() | F.col("_dup").isNotNull()
-    return classify(marked, TRIPS, trip_derived(), [("key", key_broken)]).drop("_dup")
+    return classify(marked, TRIPS, trip_derived, [("key", key_broken)]).drop("_dup")
 
 
 def accepted_trip_ids(classified_trips: DataFrame) -> DataFrame:
@@ -131,7 +136,7 @@ def classify_child(raw_child: DataFrame, spec: TableSpec, parent_ids: DataFrame)
         raw_child = number_tickets(raw_child)
     flagged = has_parent_flag(raw_child, parent_ids, "trip_id")
     orphan = F.col("trip_id").isNotNull() & ~F.col("_has_parent")
-    return classify(flagged, spec, [], [("parent", orphan)]).drop("_has_parent")
+    return classify(flagged, spec, None, [("parent", orphan)]).drop("_has_parent")
 
 
 @dataclass(frozen=True)
@@ -148,7 +153,7 @@ class Quarantine:
 
     def accepted(self, spec: TableSpec) -> DataFrame:
         rows = self.classified(spec).where(F.size(REASONS) == 0)
-        return silver_from_classified(rows, spec, _derived(spec))
+        return silver_from_classified(rows, spec)
 
     def rejected(self, spec: TableSpec) -> DataFrame:
         """Rejected rows: table_name, reasons, and every raw field by name."""
