@@ -152,16 +152,33 @@ def silver_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) ->
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
+def _transform_code_digest() -> str:
+    """Digest of the code that defines the transform, so a rule change never reuses old output."""
+    import hashlib
+    import inspect
+
+    from viaduct import spec as spec_module
+    from viaduct.functions import derive, parse, predicates, text
+    from viaduct.operators import conform, constraints, joins, keys
+    from viaduct.travel import model, silver
+
+    digest = hashlib.sha256()
+    for module in (spec_module, derive, parse, predicates, text, conform, constraints, joins, keys, model, silver):
+        digest.update(inspect.getsource(module).encode())
+    return digest.hexdigest()
+
+
 def materialized_silver(spark: SparkSession, folder: str) -> Silver:
     """Accepted silver tables of the raw Parquet tables in ``folder``, transformed once.
 
     The transform's output is kept in the shared checkpoint folder under a
-    fingerprint of the raw files (names, lengths, modification times); later
-    queries over the same raw files read it instead of re-running the
-    quarantine, and a change to any raw file gives a new fingerprint. The
-    folder appears in one rename once all four tables are written.
+    fingerprint of the raw files (names, lengths, modification times) and of
+    the transform's code. Later queries over the same raw files read it instead
+    of re-running the quarantine; a change to any raw file or rule gives a new
+    fingerprint. The folder appears in one rename once all four tables are
+    written.
     """
-    key = fingerprint(spark, [raw_path(folder, spec) for spec in ALL])
+    key = fingerprint(spark, [raw_path(folder, spec) for spec in ALL], salt=_transform_code_digest())
     target = f"{shared_dir(spark).rstrip('/')}/viaduct-silver/{key}"
     if not folder_exists(spark, target):
         raw = read_raw_parquet(spark, folder)

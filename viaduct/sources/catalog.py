@@ -52,11 +52,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of every file under ``paths``: name, length and modification time."""
+def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
+    """A digest of every file under ``paths`` (name, length, modification time) and ``salt``."""
     import hashlib
 
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(salt.encode())
     for path in paths:
         p, fs = _hadoop_path(spark, path)
         files = fs.listFiles(p, True)
