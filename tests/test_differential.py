@@ -68,6 +68,11 @@ CASES = {
     "redaction_share_by_agency": (q.redaction_share_by_agency, sql.REDACTION_SHARE_BY_AGENCY),
     "legs_outside_trip_dates": (q.legs_outside_trip_dates, sql.LEGS_OUTSIDE_TRIP_DATES),
     "tickets_issued_after_trip": (q.tickets_issued_after_trip, sql.TICKETS_ISSUED_AFTER_TRIP),
+    "table_append": (q.table_append, sql.TABLE_APPEND),
+    "raw_reload": (q.raw_reload, sql.RAW_RELOAD),
+    "silver_partitioned_write": (q.silver_partitioned_write, sql.SILVER_PARTITIONED_WRITE),
+    "gold_publish": (q.gold_publish, sql.GOLD_PUBLISH),
+    "table_query": (q.table_query, sql.TOP_AGENCIES_BY_COST),
 }
 
 

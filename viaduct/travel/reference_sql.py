@@ -507,3 +507,29 @@ WHERE coalesce(l.from_date < t.start_date, false) OR coalesce(l.from_date > t.en
 TICKETS_ISSUED_AFTER_TRIP = _with("""
 SELECT k.trip_id, k.issue_date, t.end_date, CAST(date_diff('day', t.end_date, k.issue_date) AS INTEGER) AS days_late, k.fare
 FROM acc_tickets k JOIN acc_trips t ON k.trip_id = t.trip_id WHERE k.issue_date > t.end_date""")
+
+# Table jobs --------------------------------------------------------------------------
+
+_PAYMENT_COLS = "trip_id, proposal_no, agency_code, agency, payer_code, payer, payer_unit_code, payer_unit, payment_type, amount"
+_LEG_COLS = ("trip_id, proposal_no, leg_no, from_date, from_country, from_state, from_city, to_date, to_country, "
+             "to_state, to_city, transport, per_diem_days, mission")
+
+TABLE_APPEND = f"SELECT {_PAYMENT_COLS}, CAST(2 * count(*) AS BIGINT) AS copies FROM raw_payments GROUP BY ALL"
+RAW_RELOAD = f"SELECT {_LEG_COLS}, CAST(count(*) AS BIGINT) AS copies FROM raw_legs GROUP BY ALL"
+
+SILVER_PARTITIONED_WRITE = _with("""
+SELECT CAST(year(start_date) AS INTEGER) AS start_year, CAST(month(start_date) AS INTEGER) AS start_month,
+  CAST(count(*) AS BIGINT) AS trips, CAST(sum(total_cost) AS DECIMAL(20,2)) AS total_cost
+FROM acc_trips GROUP BY ALL""")
+
+_GOLD = {
+    "top_agencies_by_cost": "TOP_AGENCIES_BY_COST",
+    "top_destinations_by_avg_cost": "TOP_DESTINATIONS_BY_AVG_COST",
+    "longest_trip": "LONGEST_TRIP",
+    "avg_payment_by_type": "AVG_PAYMENT_BY_TYPE",
+    "legs_by_transport": "LEGS_BY_TRANSPORT",
+    "top_destination_states": "TOP_DESTINATION_STATES",
+    "top_agencies_by_payment": "TOP_AGENCIES_BY_PAYMENT",
+}
+GOLD_PUBLISH = " UNION ALL ".join(
+    f"SELECT '{name}' AS name, CAST(count(*) AS BIGINT) AS rows FROM ({globals()[const]})" for name, const in _GOLD.items())
