@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -168,15 +169,23 @@ def _transform_code_digest() -> str:
     return digest.hexdigest()
 
 
-def materialized_silver(spark: SparkSession, folder: str) -> Silver:
-    """Accepted silver tables of the raw Parquet tables in ``folder``, transformed once.
-
-    The transform's output is kept in the shared checkpoint folder under a
-    fingerprint of the raw files (names, lengths, modification times) and of
-    the transform's code. Later queries over the same raw files read it instead
-    of re-running the quarantine; a change to any raw file or rule gives a new
-    fingerprint. The folder appears in one rename once all four tables are
-    written.
+@dataclass(frozen=True)
+class Transformed:
+    """The quarantine's output: accepted silver tables, rejected rows, and counts per reason."""
+
+    silver: Silver
+    rejects: DataFrame
+    counts: DataFrame
+
+
+def materialized_quarantine(spark: SparkSession, folder: str) -> Transformed:
+    """The quarantine of the raw Parquet tables in ``folder``, computed once and kept.
+
+    The output is kept in the shared checkpoint folder under a fingerprint of
+    the raw files (names, lengths, modification times) and of the transform's
+    code. Later queries over the same raw files read it instead of re-running
+    the quarantine; a change to any raw file or rule gives a new fingerprint.
+    The folder appears in one rename once every table is written.
     """
     key = fingerprint(spark, [raw_path(folder, spec) for spec in ALL], salt=_transform_code_digest())
     target = f"{shared_dir(spark).rstrip('/')}/viaduct-silver/{key}"
@@ -188,12 +197,32 @@ def materialized_silver(spark: SparkSession, folder: str) -> Silver:
                 staged = _staged_quarantine(raw, scratch)
                 for spec in ALL:
                     staged.accepted(spec).write.parquet(f"{staging}/{spec.silver_name}")
+                staged.rejected_all().write.parquet(f"{staging}/{REJECTS_TABLE}")
+                staged.counts().coalesce(1).write.parquet(f"{staging}/_counts")
             if not publish_folder(spark, staging, target):
                 remove_own_folder(spark, staging)
         except BaseException:
             remove_own_folder(spark, staging)
             raise
-    return Silver(*(spark.read.parquet(f"{target}/{spec.silver_name}") for spec in ALL))
+    read = spark.read.parquet
+    return Transformed(
+        silver=Silver(*(read(f"{target}/{spec.silver_name}") for spec in ALL)),
+        rejects=read(f"{target}/{REJECTS_TABLE}"),
+        counts=read(f"{target}/_counts"),
+    )
+
+
+def materialized_silver(spark: SparkSession, folder: str) -> Silver:
+    """Accepted silver tables of the raw Parquet tables in ``folder`` (see ``materialized_quarantine``)."""
+    return materialized_quarantine(spark, folder).silver
+
+
+def publish_transformed(spark: SparkSession, done: Transformed, warehouse: Warehouse) -> DataFrame:
+    """Replaces the silver tables and the rejects with a finished transform; returns its counts."""
+    for spec in ALL:
+        warehouse.replace(done.silver.of(spec), spec.silver_name)
+    warehouse.replace(done.rejects, REJECTS_TABLE)
+    return done.counts
 
 
 # Analyse -----------------------------------------------------------------------

@@ -319,10 +319,14 @@ def _warehouse(spark):
 
 
 def silver_quarantine(spark, folder):
-    """Transform job: writes accepted silver tables and rejected rows; returns counts."""
+    """Transform job: writes accepted silver tables and rejected rows; returns counts per reason.
+
+    The transform of these raw files runs once (see ``materialized_quarantine``)
+    and is published to the catalog tables.
+    """
     from viaduct.plans import jobs
 
-    return jobs.silver_quarantine(spark, _raw(spark, folder), _warehouse(spark))
+    return jobs.publish_transformed(spark, jobs.materialized_quarantine(spark, folder), _warehouse(spark))
 
 
 def gold_publish(spark, folder):
