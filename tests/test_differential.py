@@ -68,6 +68,7 @@ CASES = {
     "redaction_share_by_agency": (q.redaction_share_by_agency, sql.REDACTION_SHARE_BY_AGENCY),
     "legs_outside_trip_dates": (q.legs_outside_trip_dates, sql.LEGS_OUTSIDE_TRIP_DATES),
     "tickets_issued_after_trip": (q.tickets_issued_after_trip, sql.TICKETS_ISSUED_AFTER_TRIP),
+    "urgent_trip_share_by_agency": (q.urgent_trip_share_by_agency, sql.URGENT_TRIP_SHARE_BY_AGENCY),
     "table_append": (q.table_append, sql.TABLE_APPEND),
     "raw_reload": (q.raw_reload, sql.RAW_RELOAD),
     "silver_partitioned_write": (q.silver_partitioned_write, sql.SILVER_PARTITIONED_WRITE),

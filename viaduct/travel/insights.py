@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viaduct.functions import equals_ignoring_case_accents, fold, is_before, place_label
+from viaduct.functions import equals_ignoring_case_accents, fold, is_before, is_missing, place_label
 from viaduct.operators.grouping import folded_aggregate, ranked, rows, total
 from viaduct.travel.model import REDACTION_MARKER
 
@@ -130,3 +130,26 @@ def approx_distinct_destinations_by_agency(trips: DataFrame, legs: DataFrame, rs
     sketch = joined.groupBy(fold("agency").alias("_k")).agg(F.approx_count_distinct("_dest", rsd).alias("_est"))
     out = labels.join(sketch, "_k")
     return out.select("agency", "legs", F.least(F.col("_est"), F.col("legs")).cast("bigint").alias("destinations"))
+
+
+def urgent_trip_share_by_agency(trips: DataFrame) -> DataFrame:
+    """Urgent trips per agency, their share, and urgent trips that carry no justification.
+
+    A trip is urgent when its flag, trimmed, reads 'Sim' ignoring case and
+    accents; a justification is missing when it is NULL or blank.
+    """
+    urgent = equals_ignoring_case_accents("urgent", "Sim")
+    flagged = trips.select(
+        "agency",
+        F.when(urgent, 1).otherwise(0).alias("_u"),
+        F.when(urgent & is_missing("justification"), 1).otherwise(0).alias("_unjustified"),
+    )
+    g = folded_aggregate(flagged, ["agency"], [rows("trips"), total("urgent_trips", "_u", "bigint"),
+                                                total("unjustified", "_unjustified", "bigint")])
+    return g.select(
+        "agency",
+        "trips",
+        "urgent_trips",
+        (F.col("urgent_trips") / F.col("trips")).cast("double").alias("urgent_share"),
+        F.col("unjustified").alias("urgent_without_justification"),
+    )

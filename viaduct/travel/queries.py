@@ -300,6 +300,10 @@ def tickets_issued_after_trip(spark, folder):
     return insights.tickets_issued_after_trip(s.trips, s.tickets)
 
 
+def urgent_trip_share_by_agency(spark, folder):
+    return insights.urgent_trip_share_by_agency(_silver(spark, folder).trips)
+
+
 def approx_trip_cost_quantiles(spark, folder):
     return insights.approx_trip_cost_quantiles(_silver(spark, folder).trips)
 

@@ -533,3 +533,11 @@ _GOLD = {
 }
 GOLD_PUBLISH = " UNION ALL ".join(
     f"SELECT '{name}' AS name, CAST(count(*) AS BIGINT) AS rows FROM ({globals()[const]})" for name, const in _GOLD.items())
+
+URGENT_TRIP_SHARE_BY_AGENCY = _with(f"""
+SELECT min(agency) AS agency, CAST(count(*) AS BIGINT) AS trips,
+  CAST(count_if(coalesce({_fold(_trim('urgent'))} = 'sim', false)) AS BIGINT) AS urgent_trips,
+  CAST(count_if(coalesce({_fold(_trim('urgent'))} = 'sim', false)) AS DOUBLE) / count(*) AS urgent_share,
+  CAST(count_if(coalesce({_fold(_trim('urgent'))} = 'sim', false) AND {_blank('justification')}) AS BIGINT)
+    AS urgent_without_justification
+FROM acc_trips GROUP BY {_fold('agency')}""")
