@@ -73,6 +73,7 @@ CASES = {
     "raw_reload": (q.raw_reload, sql.RAW_RELOAD),
     "silver_partitioned_write": (q.silver_partitioned_write, sql.SILVER_PARTITIONED_WRITE),
     "gold_publish": (q.gold_publish, sql.GOLD_PUBLISH),
+    "audit_report": (q.audit_report, sql.AUDIT_REPORT),
     "table_query": (q.table_query, sql.TOP_AGENCIES_BY_COST),
 }
 

@@ -184,76 +184,87 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _section(df: DataFrame, section: str, table_name, name, value, alert) -> DataFrame:
-    def as_col(x):
-        return x if not isinstance(x, str) else F.col(x)
-
-    return df.select(
-        F.lit(section).alias("section"),
-        as_col(table_name).cast("string").alias("table_name"),
-        as_col(name).cast("string").alias("name"),
-        as_col(value).cast("bigint").alias("value"),
-        (F.lit(None) if alert is None else as_col(alert)).cast("boolean").alias("alert"),
-        F.lit(None).cast("string").alias("error"),
-    )
+def _summary(df: DataFrame, rules: list[Rule]) -> dict:
+    """Row count and every rule of one table, from a single aggregate (one scan)."""
+    row = df.agg(F.count(F.lit(1)).cast("bigint").alias("__rows"), *[r.measure().alias(r.rule_id) for r in rules]).collect()[0]
+    return row.asDict()
 
 
-def _guarded(spark, section: str, table: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The section's rows, or one error row if its input cannot be resolved."""
-    try:
-        df = build()
-        df.schema  # resolves the plan: missing tables and columns fail here
-        return df
-    except Exception as e:  # a broken input must not stop the other sections
-        message = f"{type(e).__name__}: {str(e).splitlines()[0] if str(e) else ''}"
-        row = [(section, table, None, None, None, message[:1000])]
-        return spark.createDataFrame(row, REPORT_SCHEMA)
+def _error(e: BaseException) -> str:
+    text = str(e).strip().splitlines()[0] if str(e).strip() else ""
+    return f"{type(e).__name__}: {text}"[:1000]
 
 
 def audit_report(spark, raw_of: Callable[[str], DataFrame], silver_of: Callable[[str], DataFrame]) -> DataFrame:
-    """All audit sections as one table.
-
-    ``raw_of`` and ``silver_of`` return a table by entity name ('trips', ...)
-    and may raise; each section resolves its inputs separately.
+    """All audit sections as one table: section, table_name, name, value, alert, error.
+
+    Each table is read once: one aggregate yields its row count and all its
+    rules, and the row-count, rule and reconcile sections are derived from
+    those results. Orphans are anti-joins, profiles top-k counts. Every table
+    and section is evaluated on its own; one that fails (missing, unreadable,
+    broken) gives an error row with a NULL value and the rest still run. Only
+    bounded results (one row per table, at most ten per profile) return to the
+    driver.
     """
-    parts: list[DataFrame] = []
-    for spec in ALL:
-        for layer, getter, tname in (("raw", raw_of, spec.raw_name), ("silver", silver_of, spec.silver_name)):
-            parts.append(
-                _guarded(spark, "row_counts", tname, lambda g=getter, e=spec.entity, n=tname: _section(
-                    _count(g(e)), "row_counts", F.lit(n), F.lit(n), "rows", None))
-            )
-    parts.append(_guarded(spark, "trip_quality", TRIPS.silver_name, lambda: _section(
-        audit_trip_quality(silver_of("trips")), "trip_quality", F.lit(TRIPS.silver_name), "rule", "n", "alert")))
-    parts.append(_guarded(spark, "raw_formats", TRIPS.raw_name, lambda: _section(
-        audit_raw_formats(raw_of("trips")), "raw_formats", F.lit(TRIPS.raw_name), "rule", "n", "alert")))
-    rules = child_rules()
-    for spec in CHILDREN:
-        parts.append(_guarded(spark, "child_quality", spec.silver_name, lambda s=spec: _section(
-            count_rules(silver_of(s.entity), rules[s.entity], with_table=True),
-            "child_quality", "table_name", "rule", "n", "alert")))
+    rules = {("raw", "trips"): raw_format_rules(), ("silver", "trips"): trip_rules()}
+    for entity, suite in child_rules().items():
+        rules[("silver", entity)] = suite
+    summaries: dict[tuple[str, str], dict | str] = {}
     for spec in ALL:
-        def reconcile(s=spec):
-            counts = _layer_counts(s.entity, raw_of(s.entity), silver_of(s.entity))
-            d = counts.select((F.col("raw_rows") - F.col("silver_rows")).alias("diff"))
-            return _section(d, "reconcile", F.lit(s.silver_name), F.lit(s.entity), "diff", F.col("diff") != 0)
+        for layer, getter in (("raw", raw_of), ("silver", silver_of)):
+            try:
+                summaries[(layer, spec.entity)] = _summary(getter(spec.entity), rules.get((layer, spec.entity), []))
+            except Exception as e:  # a broken table must not stop the report
+                summaries[(layer, spec.entity)] = _error(e)
+
+    out: list[tuple] = []
 
-        parts.append(_guarded(spark, "reconcile", spec.silver_name, reconcile))
+    def add(section, table, name, value, alert, error=None):
+        out.append((section, table, name, None if error else value, None if error else alert, error))
+
+    names = {spec.entity: spec for spec in ALL}
+    for spec in ALL:
+        for layer, tname in (("raw", spec.raw_name), ("silver", spec.silver_name)):
+            got = summaries[(layer, spec.entity)]
+            add("row_counts", tname, tname, None if isinstance(got, str) else got["__rows"], None,
+                got if isinstance(got, str) else None)
+    for (layer, entity), section in ((("silver", "trips"), "trip_quality"), (("raw", "trips"), "raw_formats")):
+        got = summaries[(layer, entity)]
+        tname = names[entity].silver_name if layer == "silver" else names[entity].raw_name
+        for r in rules[(layer, entity)]:
+            if isinstance(got, str):
+                add(section, tname, r.rule_id, None, None, got)
+            else:
+                add(section, tname, r.rule_id, got[r.rule_id], got[r.rule_id] > 0)
+    for entity in ("payments", "tickets", "legs"):
+        got = summaries[("silver", entity)]
+        for r in rules[("silver", entity)]:
+            if isinstance(got, str):
+                add("child_quality", r.table, r.rule_id, None, None, got)
+            else:
+                add("child_quality", r.table, r.rule_id, got[r.rule_id], got[r.rule_id] > 0)
+    for spec in ALL:
+        raw_got, silver_got = summaries[("raw", spec.entity)], summaries[("silver", spec.entity)]
+        broken = raw_got if isinstance(raw_got, str) else silver_got if isinstance(silver_got, str) else None
+        diff = None if broken else raw_got["__rows"] - silver_got["__rows"]
+        add("reconcile", spec.silver_name, spec.entity, diff, None if broken else diff != 0, broken)
     for spec in CHILDREN:
-        def orphan(s=spec):
+        try:
             ids = silver_of("trips").select("trip_id").where(F.col("trip_id").isNotNull()).distinct()
-            n = _count(silver_of(s.entity).select("trip_id").join(ids, "trip_id", "left_anti"))
-            return _section(n, "orphans", F.lit(s.silver_name), F.lit(s.silver_name), "rows", F.col("rows") > 0)
-
-        parts.append(_guarded(spark, "orphans", spec.silver_name, orphan))
-    parts.append(_guarded(spark, "profile_status", TRIPS.silver_name, lambda: _section(
-        profile_status(silver_of("trips")), "profile_status", F.lit(TRIPS.silver_name), "status", "n", None)))
-    parts.append(_guarded(spark, "profile_redactions", TRIPS.silver_name, lambda: _section(
-        profile_redactions(silver_of("trips")), "profile_redactions", F.lit(TRIPS.silver_name), "traveler", "n", None)))
-    parts.append(_guarded(spark, "profile_bad_dates", TRIPS.raw_name, lambda: _section(
-        profile_bad_dates(raw_of("trips")), "profile_bad_dates", F.lit(TRIPS.raw_name),
-        F.concat(F.coalesce("start_date", F.lit("")), F.lit(" | "), F.coalesce("end_date", F.lit(""))), "n", None)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            n = _count(silver_of(spec.entity).select("trip_id").join(ids, "trip_id", "left_anti")).collect()[0]["rows"]
+            add("orphans", spec.silver_name, spec.silver_name, n, n > 0)
+        except Exception as e:
+            add("orphans", spec.silver_name, spec.silver_name, None, None, _error(e))
+    profiles = (
+        ("profile_status", TRIPS.silver_name, lambda: profile_status(silver_of("trips")), lambda r: r["status"]),
+        ("profile_redactions", TRIPS.silver_name, lambda: profile_redactions(silver_of("trips")), lambda r: r["traveler"]),
+        ("profile_bad_dates", TRIPS.raw_name, lambda: profile_bad_dates(raw_of("trips")),
+         lambda r: f"{r['start_date'] or ''} | {r['end_date'] or ''}"),
+    )
+    for section, tname, build, label in profiles:
+        try:
+            for r in build().collect():
+                add(section, tname, label(r), r["n"], None)
+        except Exception as e:
+            add(section, tname, None, None, None, _error(e))
+    return spark.createDataFrame(out, REPORT_SCHEMA)

@@ -541,3 +541,23 @@ SELECT min(agency) AS agency, CAST(count(*) AS BIGINT) AS trips,
   CAST(count_if(coalesce({_fold(_trim('urgent'))} = 'sim', false) AND {_blank('justification')}) AS BIGINT)
     AS urgent_without_justification
 FROM acc_trips GROUP BY {_fold('agency')}""")
+
+
+def _report_part(section: str, table: str, name: str, value: str, alert: str, source: str) -> str:
+    return (f"SELECT '{section}' AS section, CAST({table} AS VARCHAR) AS table_name, CAST({name} AS VARCHAR) AS name, "
+            f"CAST({value} AS BIGINT) AS value, CAST({alert} AS BOOLEAN) AS alert, CAST(NULL AS VARCHAR) AS error "
+            f"FROM ({source})")
+
+
+AUDIT_REPORT = " UNION ALL ".join([
+    _report_part("row_counts", "table_name", "table_name", "rows", "NULL", AUDIT_ROW_COUNTS),
+    _report_part("trip_quality", "'silver_trips'", "rule", "n", "alert", AUDIT_TRIP_QUALITY),
+    _report_part("raw_formats", "'raw_trips'", "rule", "n", "alert", AUDIT_RAW_FORMATS),
+    _report_part("child_quality", "table_name", "rule", "n", "alert", AUDIT_CHILD_QUALITY),
+    _report_part("reconcile", "'silver_' || entity", "entity", "diff", "alert", AUDIT_RECONCILE),
+    _report_part("orphans", "table_name", "table_name", "n", "alert", AUDIT_ORPHANS),
+    _report_part("profile_status", "'silver_trips'", "status", "n", "NULL", PROFILE_STATUS),
+    _report_part("profile_redactions", "'silver_trips'", "traveler", "n", "NULL", PROFILE_REDACTIONS),
+    _report_part("profile_bad_dates", "'raw_trips'", "coalesce(start_date, '') || ' | ' || coalesce(end_date, '')", "n",
+                 "NULL", PROFILE_BAD_DATES),
+])
