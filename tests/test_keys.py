@@ -27,3 +27,20 @@ def test_assignment_does_not_depend_on_partitioning(spark):
     b = {(r.k, r.v, r.id) for r in number_rows(df.repartition(7, "v"), "id", buckets=16).collect()}
     c = {(r.k, r.v, r.id) for r in number_rows(df.orderBy(F.rand(3)), "id", buckets=16, chunk=3).collect()}
     assert a == b == c
+
+
+def test_salted_join_equals_plain_join(spark):
+    from viaduct.operators.joins import has_parent_flag, join_parent_child, salted_join
+
+    # Made-up rows: key "h" is hot (12 children), a NULL key, a key without parent, repeated parents.
+    child = spark.createDataFrame(
+        [("h", i) for i in range(12)] + [("h", 0), ("a", 1), (None, 2), ("x", 3)], "k string, v int")
+    parent = spark.createDataFrame([("h", "P"), ("a", "A"), ("a", "A2"), ("z", "Z")], "k string, p string")
+    for how in ("inner", "left"):
+        plain = Counter(tuple(r) for r in child.join(parent, "k", how).collect())
+        salted = Counter(tuple(r) for r in salted_join(child, parent, "k", how, hot_rows=5, salts=4).collect())
+        assert salted == plain
+    flags = Counter(tuple(r) for r in has_parent_flag(child, parent.select("k").distinct(), "k", hot_rows=5, salts=4).collect())
+    assert flags[("x", 3, False)] == 1 and flags[(None, 2, False)] == 1 and flags[("h", 0, True)] == 2
+    pc = join_parent_child(parent, child, "k", hot_rows=5, salts=3)
+    assert pc.columns == ["k", "p", "v"] and pc.count() == 13 + 2

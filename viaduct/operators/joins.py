@@ -1,10 +1,13 @@
 """Parent/child joins on a single key.
 
 Keys compare byte for byte. A child key may be extremely hot (one parent owning
-a large share of all children); the join is left to Spark's sort-merge join
-with adaptive skew splitting, which divides an oversized child partition and
-replicates the matching parent rows, and AQE may switch to a broadcast join
-when the parent side turns out small at run time (a size it has measured).
+a large share of all children). ``salted_join`` handles that explicitly: one
+aggregate over the child's key column finds the hot keys (at most ``max_hot``
+of them, so the list that is broadcast has a proven bound), hot child rows get
+a salt from their content, the matching parent rows are replicated once per
+salt, and the shuffle join runs on (key, salt), spreading a hot key over
+``salts`` tasks. Cold keys keep salt 0 and join as usual. On top of that, AQE
+still splits any partition that turns out skewed at run time.
 """
 
 from __future__ import annotations
@@ -12,10 +15,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HOT_ROWS = 1_000_000
+MAX_HOT = 1000
+SALTS = 64
+_SALT, _HOT = "_salt", "_hot"
 
-def join_parent_child(parent: DataFrame, child: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Parent rows paired with each child row of equal key; repeated rows multiply."""
-    return parent.join(child, key, how)
+
+def hot_keys(child: DataFrame, key: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
+    """Up to ``max_hot`` keys carried by at least ``hot_rows`` child rows (partial counts map-side)."""
+    counts = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= hot_rows).orderBy(F.col("_n").desc(), F.col(key)).limit(max_hot).select(key)
+
+
+def salted_join(
+    child: DataFrame,
+    parent: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    hot_rows: int = HOT_ROWS,
+    max_hot: int = MAX_HOT,
+    salts: int = SALTS,
+) -> DataFrame:
+    """``child.join(parent, key, how)`` for ``how`` in inner/left, with hot keys salted.
+
+    Result rows and multiplicities equal the plain join; only the work layout
+    changes. The salt of a hot child row is a hash of its content, so reruns
+    place rows identically.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
+    hot = F.broadcast(hot_keys(child, key, hot_rows, max_hot).withColumn(_HOT, F.lit(True)))
+    salted_child = child.join(hot, key, "left").withColumn(
+        _SALT, F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(salts))).otherwise(F.lit(0))
+    ).drop(_HOT)
+    replicated_parent = parent.join(hot, key, "left").withColumn(
+        _SALT, F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    ).drop(_HOT)
+    return salted_child.join(replicated_parent, [key, _SALT], how).drop(_SALT)
+
+
+def join_parent_child(parent: DataFrame, child: DataFrame, key: str, **salting) -> DataFrame:
+    """Parent rows paired with each child row of equal key (inner); repeated rows multiply."""
+    joined = salted_join(child, parent, key, "inner", **salting)
+    return joined.select(key, *[c for c in parent.columns if c != key], *[c for c in child.columns if c != key])
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, null_is_orphan: bool = True) -> DataFrame:
@@ -25,11 +68,12 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, null_is_orphan: bool
     return unmatched if null_is_orphan else unmatched.where(F.col(key).isNotNull())
 
 
-def has_parent_flag(child: DataFrame, parent_keys: DataFrame, key: str, flag: str = "_has_parent") -> DataFrame:
+def has_parent_flag(child: DataFrame, parent_keys: DataFrame, key: str, flag: str = "_has_parent", **salting) -> DataFrame:
     """Child rows plus a boolean ``flag``: true when the key occurs among ``parent_keys``.
 
     ``parent_keys`` must hold each key at most once; it keeps child rows
-    un-multiplied through a left outer join.
+    un-multiplied through a left outer join (salted for hot keys).
     """
     marked = parent_keys.select(key).withColumn(flag, F.lit(True))
-    return child.join(marked, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    joined = salted_join(child, marked, key, "left", **salting)
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -3,7 +3,7 @@
 Child tables are collapsed per trip (or per trip and key) before they meet the
 trips, so a trip that owns a large share of all legs or payments shrinks to a
 few rows ahead of the join. Row-level outputs (late legs and tickets) join
-whole tables on trip_id and rely on adaptive skew splitting for hot trips.
+whole tables on trip_id with hot trips salted across tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viaduct.functions import equals_ignoring_case_accents, fold, is_before, is_missing, place_label
 from viaduct.operators.grouping import folded_aggregate, ranked, rows, total
+from viaduct.operators.joins import salted_join
 from viaduct.travel.model import REDACTION_MARKER
 
 
@@ -83,14 +84,14 @@ def redaction_share_by_agency(trips: DataFrame) -> DataFrame:
 
 def legs_outside_trip_dates(trips: DataFrame, legs: DataFrame) -> DataFrame:
     """Legs dated before their trip's start or after its end."""
-    joined = legs.select("trip_id", "leg_no", "from_date").join(trips.select("trip_id", "start_date", "end_date"), "trip_id")
+    joined = salted_join(legs.select("trip_id", "leg_no", "from_date"), trips.select("trip_id", "start_date", "end_date"), "trip_id")
     outside = is_before("from_date", "start_date") | is_before("end_date", "from_date")
     return joined.where(outside).select("trip_id", "leg_no", "from_date", "start_date", "end_date")
 
 
 def tickets_issued_after_trip(trips: DataFrame, tickets: DataFrame) -> DataFrame:
     """Tickets issued after their trip ended, with the days of delay."""
-    joined = tickets.select("trip_id", "issue_date", "fare").join(trips.select("trip_id", "end_date"), "trip_id")
+    joined = salted_join(tickets.select("trip_id", "issue_date", "fare"), trips.select("trip_id", "end_date"), "trip_id")
     late = joined.where(is_before("end_date", "issue_date"))
     return late.select("trip_id", "issue_date", "end_date", F.datediff("issue_date", "end_date").alias("days_late"), "fare")
 
