@@ -90,7 +90,7 @@ def classify(
     derive: Derive | None = None,
     extra_reasons: Sequence[tuple[str, Column]] = (),
 ) -> DataFrame:
-    """Raw columns, prefixed silver columns and a ``reasons`` array.
+    """Raw columns, prefixed silver columns (except copied ones) and a ``reasons`` array.
 
     Row-level reasons: ``type`` (non-blank value fails to convert, or a derived
     value overflows), ``width`` (carried text longer than its width after
@@ -104,17 +104,20 @@ def classify(
     """
     convs = conversions(spec)
     p = SILVER_PREFIX
+    copied = _copied(spec)
     parsed = raw.select(
         *[F.col(c) for c in raw.columns],
-        *[c.value.alias(p + c.name) for c in convs],
+        *[c.value.alias(p + c.name) for c in convs if c.name not in copied],
         *[c.blank.alias(_BLANK_PREFIX + c.name) for c in convs if c.blank is not None],
     )
-    derived = derive({c.name: F.col(p + c.name) for c in convs}) if derive else []
-    if derived:
-        parsed = parsed.select("*", *[d.value.alias(p + d.name) for d in derived])
 
     def v(name: str) -> Column:
-        return F.col(p + name)
+        # A copied column is its raw column; it is not stored twice.
+        return F.col(name) if name in copied else F.col(p + name)
+
+    derived = derive({c.name: v(c.name) for c in convs}) if derive else []
+    if derived:
+        parsed = parsed.select("*", *[d.value.alias(p + d.name) for d in derived])
 
     type_errors = [
         (~F.col(_BLANK_PREFIX + c.name) & v(c.name).isNull()) for c in convs if c.blank is not None
@@ -162,5 +165,10 @@ def silver_from_classified(classified: DataFrame, spec: TableSpec) -> DataFrame:
             cols.append(F.col(spec.id_column).cast("int").alias(spec.id_column))
         else:
             cols.append(F.lit(None).cast("int").alias(spec.id_column))
-    cols += [F.col(SILVER_PREFIX + n).alias(n) for n in names]
+    copied = _copied(spec)
+    cols += [F.col(n if n in copied else SILVER_PREFIX + n).alias(n) for n in names]
     return classified.select(*cols)
+
+
+def _copied(spec: TableSpec) -> set[str]:
+    return {c.name for c in spec.kept if c.kind == COPY}

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from viaduct.functions import duration_days, net_total, net_total_overflows
 from viaduct.operators.conform import (
     REASONS,
-    SILVER_PREFIX,
     Conversion,
     classify,
     reason_names,
@@ -218,7 +217,3 @@ class Silver:
 def accepted_silver(raw: RawTables) -> Silver:
     q = quarantine(raw)
     return Silver(*(q.accepted(spec) for spec in ALL))
-
-
-def silver_prefixed(name: str) -> str:
-    return SILVER_PREFIX + name
