@@ -27,3 +27,23 @@ def test_rule_suite_is_one_scan(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     plan = _plan(q.audit_raw_formats(spark, folder))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_top_k_windows_see_only_k_rows(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for fn in (q.top_agencies_by_cost, q.top_destination_states, q.top_k, q.route_pairs_ranking, q.profile_status):
+        plan = _plan(fn(spark, folder))
+        lines = plan.splitlines()
+        windows = [i for i, line in enumerate(lines) if "Window [" in line or line.strip().startswith("Window")]
+        assert windows, fn.__name__
+        for i in windows:
+            below = "\n".join(lines[i + 1:])
+            assert "TakeOrderedAndProject" in below or "GlobalLimit" in below, fn.__name__
+
+
+def test_rankings_collapse_children_before_joining_trips(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    plan = _plan(q.top_agencies_by_payment(spark, folder))
+    # Payments are aggregated per trip (partial + final) before the join with trips.
+    join_at = min(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
+    assert "HashAggregate" in "\n".join(plan.splitlines()[join_at:])

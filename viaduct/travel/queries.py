@@ -9,10 +9,12 @@ and its silver output is reused by every later query over the same files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from viaduct.travel import audit, checks, fields, insights, rankings
-from viaduct.travel.model import LEGS, PAYMENTS, TICKETS, TRIPS
+from viaduct.travel.model import ALL, LEGS, PAYMENTS, TICKETS, TRIPS
 from viaduct.travel.silver import RawTables, Silver, number_tickets, project, quarantine, read_raw_parquet
 
 
@@ -21,10 +23,23 @@ def _raw(spark: SparkSession, folder: str) -> RawTables:
 
 
 def _silver(spark: SparkSession, folder: str) -> Silver:
-    """Accepted silver rows of the raw tables in ``folder`` (transformed once, then reused)."""
+    """Accepted silver rows of the raw tables in ``folder`` (transformed once, then reused).
+
+    If the transform's output cannot be stored (no writable checkpoint or
+    warehouse folder), the accepted rows are computed in place instead.
+    """
     from viaduct.plans.jobs import materialized_silver
 
-    return materialized_silver(spark, folder)
+    try:
+        return materialized_silver(spark, folder)
+    except OSError as e:
+        logging.getLogger(__name__).warning("cannot keep the transformed silver tables (%s); computing in place", e)
+    except Exception as e:
+        if "Permission denied" not in str(e) and "AccessDenied" not in str(e):
+            raise
+        logging.getLogger(__name__).warning("cannot keep the transformed silver tables (%s); computing in place", e)
+    q = quarantine(_raw(spark, folder))
+    return Silver(*(q.accepted(spec) for spec in ALL))
 
 
 # Raw -> silver ---------------------------------------------------------------
