@@ -127,3 +127,37 @@ def rule_rows(spark: SparkSession, target: str, rules: list[Rule]) -> DataFrame:
     one = spark.read.parquet(target)
     long = one.unpivot([], [r.rule_id for r in rules], "rule", "n")
     return long.select("rule", F.col("n").cast("bigint").alias("n"), (F.col("n") > 0).alias("alert"))
+
+
+def start_table_ingest(
+    spark: SparkSession,
+    folder: str,
+    spec: TableSpec,
+    warehouse,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Streams the files of ``folder`` into the catalog table ``spec.raw_name`` of ``warehouse``.
+
+    The table is an external Parquet table over the stream sink's folder;
+    reads honour the sink's commit log, so a micro-batch is visible exactly
+    once, and never half-written, even across restarts.
+    """
+    target = warehouse.path(spec.raw_name)
+    columns = ", ".join(f"`{c}` STRING" for c in spec.raw_columns + [SOURCE])
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {warehouse.name(spec.raw_name)} ({columns}) USING parquet LOCATION '{target}'"
+    )
+    return start_raw_ingest(
+        spark, folder, spec, target, checkpoint, available_now=available_now, max_files_per_trigger=max_files_per_trigger
+    )
+
+
+def table_summary(warehouse, table_name: str) -> DataFrame:
+    """table_name, rows, files: what the streamed catalog table holds."""
+    landed = warehouse.table(table_name)
+    return landed.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_distinct(SOURCE).cast("bigint").alias("files")
+    ).select(F.lit(table_name).alias("table_name"), "rows", "files")
