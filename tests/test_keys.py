@@ -44,3 +44,17 @@ def test_salted_join_equals_plain_join(spark):
     assert flags[("x", 3, False)] == 1 and flags[(None, 2, False)] == 1 and flags[("h", 0, True)] == 2
     pc = join_parent_child(parent, child, "k", hot_rows=5, salts=3)
     assert pc.columns == ["k", "p", "v"] and pc.count() == 13 + 2
+
+
+def test_global_rank_equals_a_single_window(spark):
+    from pyspark.sql import Window
+
+    from viaduct.operators.grouping import global_rank
+
+    # Made-up groups with tied counts, a NULL label and more rows than partitions.
+    df = spark.createDataFrame([(f"u{i:03d}" if i % 17 else None, (i * 7) % 23) for i in range(300)], "label string, n long")
+    df = df.groupBy("label").agg(F.sum("n").alias("n"))
+    order = [F.col("n").desc(), F.col("label").asc_nulls_last()]
+    expected = {tuple(r) for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select("rank", "label", "n").collect()}
+    got = {tuple(r) for r in global_rank(df, order).collect()}
+    assert got == expected

@@ -116,9 +116,39 @@ def ranked(df: DataFrame, order: Sequence[Column], k: int | None = None, rank_co
 
     With ``k`` the sort is a top-k (``TakeOrderedAndProject``) and the window
     sees at most k rows. Without ``k`` the window numbers every row of ``df`` in
-    one task, so use it only on aggregated results over a bounded dimension.
+    one task, so use it only on aggregated results over a bounded dimension
+    (transports, payment types); ``global_rank`` numbers results that can grow.
     """
     if k is not None:
         df = df.orderBy(*order).limit(k)
     numbered = df.withColumn(rank_column, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select(rank_column, *[c for c in df.columns])
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_column: str = "rank") -> DataFrame:
+    """Adds a 1-based ``rank`` by ``order`` without gathering the rows in one task.
+
+    Rows are range-partitioned and sorted by ``order``; each row's position in
+    its partition is fixed by a reliable checkpoint (so a rerun task cannot
+    renumber it), partition sizes (one row per partition) become offsets, and
+    the offsets are broadcast back. ``order`` must be total (no ties), as it is
+    when it ends in a unique key.
+    """
+    from viaduct.sources.catalog import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    pid = F.spark_partition_id()
+    placed = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", pid)
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33))
+        .checkpoint(eager=True)
+    )
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    ranked_rows = placed.join(F.broadcast(offsets), "_part")
+    return ranked_rows.select((F.col("_off") + F.col("_pos") + 1).cast("int").alias(rank_column), *df.columns)

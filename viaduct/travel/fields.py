@@ -31,7 +31,7 @@ from viaduct.functions import (
     place_label,
 )
 from viaduct.operators.audit import surplus_over_distinct
-from viaduct.operators.grouping import counted, exact_aggregate, mean, ranked, rows, total
+from viaduct.operators.grouping import counted, exact_aggregate, global_rank, mean, rows, total
 from viaduct.operators.joins import join_parent_child, orphans
 from viaduct.spec import DATE, DECIMAL
 from viaduct.travel.model import ALL, REDACTION_MARKER, REDACTION_TERMS
@@ -195,4 +195,4 @@ def last_city_per_trip(raw_legs: DataFrame) -> DataFrame:
 def requesters_ranked(raw_trips: DataFrame) -> DataFrame:
     """Every requesting unit by trip count, highest first: rank, requester, trips."""
     g = exact_aggregate(raw_trips, ["requester"], [rows("trips")])
-    return ranked(g, [F.col("trips").desc(), F.col("requester").asc_nulls_last()])
+    return global_rank(g, [F.col("trips").desc(), F.col("requester").asc_nulls_last()])
