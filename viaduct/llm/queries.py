@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viaduct.llm import bpe, records, toxicity
+from viaduct.llm import bpe, line_runs, mixing, records, toxicity, url_templates
+
+#: Host and path rules for crawled pages; where none fits, the learned templates decide.
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 
 
 def _tokenizer(name: str) -> str:
@@ -44,3 +47,20 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.7)
     model = toxicity.train(docs, table(spark, folder, "labels").where(~held_out))
     scored = toxicity.score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allows or blocks every page by its url: by the longest rule that fits, else by its path template."""
+    return url_templates.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Mixes all documents in flattened source proportions, none dropped and none used more than twice."""
+    mixed = mixing.mix_sources(table(spark, folder, "documents"), max_repeats=2.0)
+    return mixed.select("doc_id", "source", "block", "place")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the later copies of repeated line runs of 50 words or more."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return line_runs.delete_repeated_runs(docs, min_words=50)
