@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viaduct.llm import bpe, line_runs, mixing, records, toxicity, url_templates
+from viaduct.llm import bpe, line_runs, mixing, nearest, personal_data, records, toxicity, url_templates
 
 #: Host and path rules for crawled pages; where none fits, the learned templates decide.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -64,3 +64,19 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the later copies of repeated line runs of 50 words or more."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return line_runs.delete_repeated_runs(docs, min_words=50)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts per kind, a digest of the spans of fixed form, and all spans."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    kinds = F.transform("fixed", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text("fixed"), 256).alias("base_sha256"), personal_data.spans_text("spans").alias("spans"))
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others, in steps of 1/1024."""
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)))
+    vectors = table(spark, folder, "embeddings").select("vec_id", steps.alias("vector"))
+    return nearest.top_k_products(vectors, F.col("vec_id") % 100 == 0, k=10)
