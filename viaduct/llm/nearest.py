@@ -153,7 +153,7 @@ def top_k_products(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: st
     block = F.pmod(F.xxhash64(F.col("query_id"), F.lit("block")), F.lit(blocks)).alias("block")
     queries = indexed.where("asks").select(F.col("vec_id").alias("query_id"), "vector").withColumn("block", block)
     chunk_count = F.element_at(F.create_map(*[F.lit(x) for pair in chunks.items() for x in pair]), F.col("ring"))
-    candidates = indexed.select("vec_id", "vector", "ring", F.pmod(F.xxhash64("vec_id"), chunk_count).alias("chunk"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long").alias("block"))
+    candidates = indexed.select("vec_id", "vector", "ring", F.pmod(F.xxhash64("vec_id"), chunk_count).alias("chunk"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
     visits = "query_id long, vector array<bigint>, block long, ring long, chunk long"
     near = stored(_search(candidates, queries.withColumn("floor", F.lit(None).cast("double")).mapInPandas(planned, visits), index, k), "nearest-rings")
     floors = _best(near, k).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(F.lit(-(2**62))).cast("double").alias("floor"))

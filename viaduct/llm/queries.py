@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viaduct.llm import bpe, line_runs, mixing, nearest, personal_data, records, toxicity, url_templates
+from viaduct.llm import bpe, jaccard_join, line_runs, mixing, nearest, personal_data, records, toxicity, url_templates
 
 #: Host and path rules for crawled pages; where none fits, the learned templates decide.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -80,3 +80,8 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     steps = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)))
     vectors = table(spark, folder, "embeddings").select("vec_id", steps.alias("vector"))
     return nearest.top_k_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates: linked when nine tenths of their three-word shingles agree."""
+    return jaccard_join.similar_documents(table(spark, folder, "documents"), num=9, den=10, words=3)
