@@ -89,13 +89,20 @@ def text_words(text: str | None) -> set[str]:
     return words
 
 
-def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float, rounds: int = 30) -> np.ndarray:
-    """Linear support vector machine with squared hinge loss, solved by Newton steps on the margin violators."""
+def _svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, ridge: float, rounds: int = 30) -> np.ndarray:
+    """Linear support vector machine with squared hinge loss, solved by Newton steps on the margin violators.
+
+    Row i of ``x`` stands for ``toxic[i]`` examples of one label and ``clean[i]`` of the other.
+    """
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
-        wrong = y * (x @ w) < 1
-        a = x[wrong] * weight[wrong, None]
-        new = np.linalg.solve(ridge * np.eye(len(w)) + a.T @ x[wrong], a.T @ y[wrong])
+        margin = x @ w
+        short, over = toxic * (margin < 1), clean * (margin > -1)
+        gram = ridge * np.eye(len(w))
+        for at in range(0, len(x), 1024):  # in parts, for the driver's memory
+            part = x[at : at + 1024].astype(float)
+            gram += (part * (short + over)[at : at + 1024, None]).T @ part
+        new = np.linalg.solve(gram, x.T @ (short - over))
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -160,9 +167,10 @@ def fit_words(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks:
     values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
     kept = values > 1e-3 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    x = np.concatenate([to_landmarks(words[at : at + 64]) @ root for at in range(0, len(words), 64)])
-    x = np.column_stack((x, np.ones(len(x))))
-    w = _svm(np.concatenate((x, x)), np.repeat([1.0, -1.0], len(x)), np.concatenate((TOXIC_WEIGHT * toxic, clean)).astype(float), ridge)
+    x = np.ones((len(words), root.shape[1] + 1), np.float32)
+    for at in range(0, len(words), 64):
+        x[at : at + 64, :-1] = to_landmarks(words[at : at + 64]) @ root
+    w = _svm(x, TOXIC_WEIGHT * toxic, clean, ridge)
     return ToxicityModel((spread @ (root @ w[:-1])).astype(np.float32), float(w[-1]))
 
 
