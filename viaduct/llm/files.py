@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viaduct.sources.catalog import shared_dir
 
@@ -33,3 +34,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark, path = df.sparkSession, scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: A table of ids with at most so many rows is copied to every executor instead of shuffling texts to it.
+COPIED_ROWS = 500_000
+
+
+def copied_if_small(ids: DataFrame) -> DataFrame:
+    """``ids``, marked for broadcast if its counted rows allow it; a larger table is joined by shuffling."""
+    return F.broadcast(ids) if ids.count() <= COPIED_ROWS else ids

@@ -1,7 +1,8 @@
 """Exact similarity join of documents by the Jaccard similarity of their word shingles.
 
-Equal shingle sets are one node from the start. Every set gives the keys of ``set_keys``, under which
-similar sets must meet. Sets that meet, directly or through others, form a cluster of candidates, and
+Equal shingle sets are one node from the start. A set with too many shingles that no other set has can't
+be similar to any; a part of the universe of shingles is counted to find and settle these. Every other set
+gives the keys of ``set_keys``, under which similar sets must meet. Sets that meet, directly or through others, form a cluster of candidates, and
 only within clusters are sets compared, exactly. Clusters larger than ``BLOCK`` sets are compared in
 tiles of two blocks. A first pass compares each block with itself and with the first one; where that
 has already joined two blocks into one component, their tile is left out of the second pass, so a large
@@ -25,11 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viaduct.llm.components import components
-from viaduct.llm.files import stored
-from viaduct.llm.fingerprints import ShingleHasher
+from viaduct.llm.files import copied_if_small, stored
+from viaduct.llm.fingerprints import HASH_BITS, ShingleHasher
 from viaduct.llm.set_keys import segment_keys
 
 BLOCK = 256
+#: The part of all shingles that is counted, as a multiple of the part in which similar sets may differ.
+COUNTED = 1.8
+#: Sets are told apart by so many bits while shingles are counted.
+LABEL = (1 << 40) - 1
 #: Shingles that are counted together when the sets of a tile are compared.
 COLUMNS = 1 << 13
 
@@ -108,20 +113,37 @@ def _tiled(sets: DataFrame, first_pass: bool) -> DataFrame:
 def similar_documents(docs: DataFrame, num: int = 9, den: int = 10, words: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id that links of similarity ``num / den`` lead to) of every document."""
     hasher = ShingleHasher(words)
+    counted = int((1 << HASH_BITS) * min(1.0, COUNTED * (den - num) / den))
 
-    @F.arrow_udf("struct<n:int,node:bigint,keys:array<bigint>>")
-    def scan(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<n:int,node:bigint>")
+    def describe(texts: pa.Array) -> pa.Array:
         sets = [np.unique(hasher(t.as_py())) for t in texts]
-        nodes = pa.array([_node(s) for s in sets], pa.int64())
-        keys = _lists([segment_keys(s, num, den).view(np.int64) for s in sets])
-        return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int32()), nodes, keys], ["n", "node", "keys"])
+        return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int32()), pa.array([_node(s) for s in sets], pa.int64())], ["n", "node"])
+
+    @F.arrow_udf("struct<label:bigint,elements:array<bigint>>")
+    def sample(texts: pa.Array) -> pa.Array:
+        sets = [np.unique(hasher(t.as_py())) for t in texts]
+        labels = pa.array([_node(s) & LABEL for s in sets], pa.int64())
+        return pa.StructArray.from_arrays([labels, _lists([s[: np.searchsorted(s, counted)].view(np.int64) for s in sets])], ["label", "elements"])
+
+    @F.arrow_udf("array<bigint>")
+    def keys_of(texts: pa.Array) -> pa.Array:
+        return _lists([segment_keys(np.unique(hasher(t.as_py())), num, den).view(np.int64) for t in texts])
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    scanned = stored(source.select("doc_id", scan("text").alias("s")).select("doc_id", "s.n", "s.node", "s.keys"), "shingle-keys")
-    keys = scanned.where("n > 0").select("node", F.explode("keys").alias("key"))
+    scanned = stored(source.select("doc_id", describe("text").alias("s")).select("doc_id", "s.n", "s.node"), "shingle-sets")
+    elements = source.select(sample("text").alias("s")).select("s.label", F.explode("s.elements").alias("element"))
+    owners = elements.groupBy("element").agg(F.min("label").alias("label"), F.max("label").alias("other")).where("label = other")
+    alone = owners.groupBy("label").agg(F.count("*").alias("alone"))
+    # A similar set lacks at most this part of a set's shingles.
+    may_lack = F.floor(F.col("n") * (den - num) / den)
+    open_sets = scanned.where("n > 0").withColumn("label", F.col("node").bitwiseAND(F.lit(LABEL))).join(alone, "label", "left").where(F.coalesce("alone", F.lit(0)) <= may_lack)
+    chosen = stored(open_sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "open-sets")
+    texts = source.join(copied_if_small(chosen), "doc_id")
+    keys = stored(texts.select("node", F.explode(keys_of("text")).alias("key")), "set-keys")
     meeting = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("key", "first")
     clusters = stored(components(keys.join(meeting, "key").select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "cluster"), "clusters")
-    links = _links_within(clusters, scanned, source, hasher, num, den)
+    links = _links_within(clusters, chosen, source, hasher, num, den)
     found = components(links)
     classes = scanned.select("doc_id", "n", "node").join(found, "node", "left").withColumn("class", F.coalesce("component", "node"))
     # Equal sets are one class; the smallest id among all of them names it.
@@ -139,7 +161,7 @@ def _node(elements: np.ndarray) -> int:
     return int((mixed ^ (mixed >> np.uint64(29))).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _links_within(clusters: DataFrame, scanned: DataFrame, source: DataFrame, hasher: ShingleHasher, num: int, den: int) -> DataFrame:
+def _links_within(clusters: DataFrame, chosen: DataFrame, source: DataFrame, hasher: ShingleHasher, num: int, den: int) -> DataFrame:
     """Compares the sets of each cluster, read again from the one document that stands for each."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,8 +169,7 @@ def _links_within(clusters: DataFrame, scanned: DataFrame, source: DataFrame, ha
             sets = _lists([np.unique(hasher(t.as_py())).view(np.int64) for t in b.column("text")])
             yield pa.RecordBatch.from_arrays([b.column("cluster"), b.column("node"), sets], ["cluster", "node", "shingles"])
 
-    chosen = scanned.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(clusters, "node")
-    texts = source.join(chosen, "doc_id").dropDuplicates(["node"]).select("cluster", "node", "text")
+    texts = source.join(copied_if_small(stored(chosen.join(clusters, "node"), "candidates")), "doc_id").dropDuplicates(["node"]).select("cluster", "node", "text")
     sets = stored(texts.mapInArrow(shingled, "cluster long, node long, shingles array<bigint>"), "candidate-sets")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
     tasks = -(-clusters.count() // BLOCK)
