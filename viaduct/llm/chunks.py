@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 WHITE_RUN = re.compile(r"\s\s")
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -20,20 +20,37 @@ def cut(text: str) -> list[str]:
     return SAFE_SPACE.split(text) if WHITE_RUN.search(text) else text.split(" ")
 
 
+def lots(texts: list[str | None], letters: int = 4_000_000) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about so many letters: what is made of them at one time stays small."""
+    lot: list[str | None] = []
+    size = 0
+    for text in texts:
+        lot.append(text)
+        size += len(text or "")
+        if size >= letters:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
 class ChunkMemo:
     """Encodes texts chunk by chunk and remembers the codes of chunks seen before.
 
     ``encode`` turns a list of chunks into one ``bytes`` code each. Once more than ``limit`` chunks are
-    remembered, only those of the latest batch stay, so a worker's memory doesn't grow with the
+    remembered, only those of the latest lot stay, so a worker's memory doesn't grow with the
     corpus; results never depend on it.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 300_000):
         self.encode, self.limit = encode, limit
         self.codes: dict[str, bytes] = {}
 
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """One code per text: the joined codes of its chunks (a missing text counts as empty)."""
+        return [code for lot in lots(texts) for code in self._encode_lot(lot)]
+
+    def _encode_lot(self, texts: list[str | None]) -> list[bytes]:
         parts = [cut(t or "") for t in texts]
         heads = self.encode([p.pop(0) for p in parts])
         new = list(set(itertools.chain.from_iterable(parts)).difference(self.codes))

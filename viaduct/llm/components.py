@@ -14,7 +14,8 @@ def components(edges: DataFrame) -> DataFrame:
     Every round takes over the smallest label among a node's neighbours and then that label's own
     label, so distances halve; each round is written out, and lineage doesn't grow. No edges give no rows.
     """
-    both = stored(edges.where("a != b").select("a", "b").unionByName(edges.where("a != b").select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "graph-edges")
+    edges = stored(edges.where("a != b").select("a", "b").distinct(), "graph-edges")
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component")), "graph-labels")
     while True:
         neighbour = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("component").alias("near"))

@@ -3,10 +3,11 @@
 Equal shingle sets are one node from the start. A set with too many shingles that no other set has can't
 be similar to any; a part of the universe of shingles is counted to find and settle these. Every other set
 gives the keys of ``set_keys``, under which similar sets must meet. Sets that meet, directly or through others, form a cluster of candidates, and
-only within clusters are sets compared, exactly. Clusters larger than ``BLOCK`` sets are compared in
-tiles of two blocks. A first pass compares each block with itself and with the first one; where that
-has already joined two blocks into one component, their tile is left out of the second pass, so a large
-group of near copies costs little more than its size, while no link between unlike sets is lost.
+only within clusters are sets compared, exactly. Clusters of more than ``BLOCK`` sets are ordered by set
+size and compared in tiles of two blocks. A first pass compares neighbouring blocks. The second one
+leaves out blocks whose sizes rule out similar sets, and blocks that the first pass has already joined
+into one component: a large group of near copies costs little more than its size, and no link between
+unlike sets is lost.
 
 The result is each document's component, not pairs: copies are never expanded.
 
@@ -91,23 +92,24 @@ def _compare(tiles: DataFrame, num: int, den: int) -> DataFrame:
     return tiles.groupBy("task").applyInPandas(compare, "a long, b long")
 
 
-def _tiled(sets: DataFrame, first_pass: bool) -> DataFrame:
-    """Rows with the tasks that compare them. Needs cluster, n (its sets), at (place in it) and, for the second pass, component."""
-    block = F.floor(F.col("at") / BLOCK).cast("int")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    if first_pass:
-        # Small clusters share tasks. In larger ones, block 0 meets every other block.
-        small = F.concat(F.lit("s"), F.pmod(F.xxhash64("cluster"), F.greatest(F.lit(1), F.col("tasks"))))
-        partners = F.when(block == 0, F.transform(F.sequence(F.lit(1), blocks - 1), lambda j: F.concat_ws("-", "cluster", F.lit(0), j))).otherwise(F.array(F.concat_ws("-", "cluster", F.lit(0), block)))
-        return sets.withColumn("task", F.explode(F.when(F.col("n") <= BLOCK, F.array(small)).otherwise(partners)))
-    # Blocks that lie in one and the same component have nothing left to find.
-    spans = sets.groupBy("cluster", block.alias("block")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    other = spans.select(F.col("cluster").alias("c2"), F.col("block").alias("b2"), F.col("low").alias("low2"), F.col("high").alias("high2"))
-    settled = (F.col("low") == F.col("high")) & (F.col("low2") == F.col("high2")) & (F.col("low") == F.col("low2"))
-    pairs = spans.join(other, (F.col("cluster") == F.col("c2")) & (F.col("block") <= F.col("b2"))).where(~settled)
-    tile = F.concat_ws("-", "cluster", "block", "b2").alias("task")
-    places = pairs.select("cluster", tile, F.explode(F.array_distinct(F.array("block", "b2"))).alias("block"))
-    return sets.withColumn("block", block).join(places, ["cluster", "block"])
+def _neighbours(sets: DataFrame, tasks: int) -> DataFrame:
+    """Rows with the tasks of the first pass: a block and the next one. Small clusters share tasks."""
+    last = F.ceil(F.col("members") / BLOCK).cast("int") - 1
+    small = F.concat(F.lit("s"), F.pmod(F.xxhash64("cluster"), F.lit(max(1, tasks))))
+    first_of_two = F.sequence(F.greatest(F.lit(0), F.col("block") - 1), F.greatest(F.lit(0), F.least(F.col("block"), last - 1)))
+    tiles = F.transform(first_of_two, lambda i: F.concat_ws("-", "cluster", i))
+    return sets.withColumn("task", F.explode(F.when(F.col("members") <= BLOCK, F.array(small)).otherwise(tiles)))
+
+
+def _unsettled(places: DataFrame, num: int, den: int) -> DataFrame:
+    """node and task for the tiles that the first pass has left open. Needs node, cluster, block, n (set size) and component."""
+    blocks = places.groupBy("cluster", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most"))
+    other = blocks.select(*[F.col(c).alias(f"{c}2") for c in blocks.columns])
+    pairs = blocks.join(other, (F.col("cluster") == F.col("cluster2")) & (F.col("block") + 1 < F.col("block2")))
+    settled = (F.col("low") == F.col("high2")) & (F.col("high") == F.col("low2"))
+    may_link = F.col("least2") * num <= F.col("most") * den
+    tiles = pairs.where(may_link & ~settled).select("cluster", F.concat_ws("-", "cluster", "block", "block2").alias("task"), F.explode(F.array("block", "block2")).alias("block"))
+    return places.select("node", "cluster", "block").join(tiles, ["cluster", "block"]).select("node", "task")
 
 
 def similar_documents(docs: DataFrame, num: int = 9, den: int = 10, words: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -138,7 +140,7 @@ def similar_documents(docs: DataFrame, num: int = 9, den: int = 10, words: int =
     # A similar set lacks at most this part of a set's shingles.
     may_lack = F.floor(F.col("n") * (den - num) / den)
     open_sets = scanned.where("n > 0").withColumn("label", F.col("node").bitwiseAND(F.lit(LABEL))).join(alone, "label", "left").where(F.coalesce("alone", F.lit(0)) <= may_lack)
-    chosen = stored(open_sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "open-sets")
+    chosen = stored(open_sets.groupBy("node", "n").agg(F.min("doc_id").alias("doc_id")), "open-sets")
     texts = source.join(copied_if_small(chosen), "doc_id")
     keys = stored(texts.select("node", F.explode(keys_of("text")).alias("key")), "set-keys")
     meeting = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("key", "first")
@@ -169,20 +171,16 @@ def _links_within(clusters: DataFrame, chosen: DataFrame, source: DataFrame, has
             sets = _lists([np.unique(hasher(t.as_py())).view(np.int64) for t in b.column("text")])
             yield pa.RecordBatch.from_arrays([b.column("cluster"), b.column("node"), sets], ["cluster", "node", "shingles"])
 
-    texts = source.join(copied_if_small(stored(chosen.join(clusters, "node"), "candidates")), "doc_id").dropDuplicates(["node"]).select("cluster", "node", "text")
-    sets = stored(texts.mapInArrow(shingled, "cluster long, node long, shingles array<bigint>"), "candidate-sets")
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
-    tasks = -(-clusters.count() // BLOCK)
-    placed = sets.join(_places(clusters.withColumn("component", F.col("node"))), "node").join(sizes, "cluster").withColumn("tasks", F.lit(tasks))
-    first = stored(_compare(_tiled(placed, True), num, den), "links")
-    large = clusters.join(sizes.where(F.col("n") > BLOCK), "cluster")
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
+    by_size = Window.partitionBy("cluster").orderBy("n", "node")
+    block = F.floor((F.row_number().over(by_size) - 1) / BLOCK).cast("int")
+    places = stored(chosen.join(clusters, "node").join(sizes, "cluster").withColumn("block", block), "candidates")
+    texts = source.join(copied_if_small(places), "doc_id").dropDuplicates(["node"])
+    sets = stored(texts.select("cluster", "node", "text").mapInArrow(shingled, "cluster long, node long, shingles array<bigint>"), "candidate-sets")
+    near = _neighbours(sets.join(places.select("node", "block", "members"), "node"), places.count() // BLOCK)
+    first = stored(_compare(near, num, den), "links")
+    large = places.where(F.col("members") > 2 * BLOCK)
     if large.isEmpty():
         return first
-    joined = large.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    again = sets.join(_places(joined).join(joined.select("node", "component", "n"), "node"), "node")
-    return first.unionByName(_compare(_tiled(again, False), num, den))
-
-
-def _places(members: DataFrame) -> DataFrame:
-    """node and at: its number, from 0, among those of its cluster, ordered by component."""
-    return members.select("node", (F.row_number().over(Window.partitionBy("cluster").orderBy("component", "node")) - 1).alias("at"))
+    joined = stored(large.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node")), "joined")
+    return first.unionByName(_compare(sets.join(_unsettled(joined, num, den), "node"), num, den))

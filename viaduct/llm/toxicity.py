@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viaduct.llm.chunks import lots
 from viaduct.llm.files import stored
 
 ORDER, SPAN, DECAY = 3, 6, 0.6
@@ -40,7 +41,7 @@ LANDMARKS = 512
 #: Toxic sentences are the rarer ones and count for more.
 TOXIC_WEIGHT = 5
 #: Words whose margins a worker keeps between batches.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 EDGES = ".,;:!?\"'()[]"
 SPELT_OUT = re.compile(r"(?<!\S)(?:\S\s){3,}\S(?!\S)")
 
@@ -138,13 +139,16 @@ class ToxicityModel:
 
     def features(self, texts: list[str | None], known: dict[str, float]) -> np.ndarray:
         """The three highest word margins of each text (a text without words has those of an empty word)."""
-        words = [text_words(t) for t in texts]
-        new = list(set().union(*words).difference(known))
-        known.update(zip(new, self.word_margins(new).tolist(), strict=True))
         rows = []
-        for found in words:
-            top = sorted(map(known.__getitem__, found), reverse=True)[:3]
-            rows.append(top + [self.bias] * (3 - len(top)))
+        for lot in lots(texts):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            words = [text_words(t) for t in lot]
+            new = list(set().union(*words).difference(known))
+            known.update(zip(new, self.word_margins(new).tolist(), strict=True))
+            for found in words:
+                top = sorted(map(known.__getitem__, found), reverse=True)[:3]
+                rows.append(top + [self.bias] * (3 - len(top)))
         return np.clip(np.array(rows).reshape(len(texts), 3), -2, 2)
 
 
@@ -179,8 +183,6 @@ def _feature_column(model: ToxicityModel):
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
         return pa.array(model.features(texts.to_pylist(), known).tolist(), pa.list_(pa.float64()))
 
     return features
