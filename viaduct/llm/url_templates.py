@@ -55,15 +55,27 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found
 
 
-def _distinct_branches(urls: DataFrame) -> DataFrame:
-    """The branches (host, template, segment) that keep their name at the next level."""
-    branches = urls.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.sum("blocked").alias("bad"))
-    parents = branches.groupBy("host", "template").agg(F.count("*").alias("children"), F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+def _apart(branches: DataFrame, parent: list[str]) -> DataFrame:
+    """The branches (``parent`` columns and segment) that are neither rare in a crowd nor like their parent."""
+    parents = branches.groupBy(*parent).agg(F.count("*").alias("children"), F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
     rate = (F.col("all_bad") + 1) / (F.col("all_labelled") + 2)
     error = F.sqrt(rate * (1 - rate) / F.col("labelled"))
     common = (F.col("children") < CROWDED) | (F.col("n") * CROWDED >= F.col("all_n"))
     differs = (F.col("labelled") > 0) & (F.abs(F.col("bad") / F.col("labelled") - rate) > APART * error)
-    return branches.join(parents, ["host", "template"]).where(common & differs).select("host", "template", "segment", F.lit(True).alias("named"))
+    return branches.join(parents, parent).where(common & differs).select(*parent, "segment")
+
+
+def _distinct_branches(urls: DataFrame) -> DataFrame:
+    """The branches (host, template, segment) that keep their name at the next level.
+
+    A branch without labels keeps it if that branch stands out over all hosts together.
+    """
+    sums = [F.sum(c).alias(c) for c in ("n", "labelled", "bad")]
+    urls = urls.where("segment IS NOT NULL").select("host", "template", "segment", F.lit(1).alias("n"), F.col("blocked").isNotNull().cast("int").alias("labelled"), F.coalesce("blocked", F.lit(0)).alias("bad"))
+    branches = urls.groupBy("host", "template", "segment").agg(*sums)
+    everywhere = _apart(branches.groupBy("template", "segment").agg(*sums), ["template"])
+    inherited = branches.where("labelled = 0").join(everywhere, ["template", "segment"]).select("host", "template", "segment")
+    return _apart(branches, ["host", "template"]).unionByName(inherited).withColumn("named", F.lit(True))
 
 
 def url_templates(urls: DataFrame) -> DataFrame:
