@@ -124,3 +124,13 @@ def test_predicates(spark):
 def test_place_label_keeps_blanks_and_nulls(spark):
     df = spark.createDataFrame([("Paris", ""), ("", "PE"), (None, "PE"), ("Recife", None)], "c string, s string")
     assert [r.l for r in df.select(place_label("c", "s").alias("l")).collect()] == ["Paris/", "/PE", None, None]
+
+
+def test_values_with_a_trailing_line_break_are_rejected(spark):
+    from viaduct.functions.parse import parse_dayfirst_date, parse_int, parse_locale_decimal
+    from viaduct.functions.predicates import STRICT_DATE_SHAPE
+
+    for end, fits in (("", True), ("\n", False), ("\r\n", False)):
+        df = spark.createDataFrame([("1,00" + end, "1" + end, "01/02/2025" + end)], "money string, n string, day string")
+        row = df.select(parse_locale_decimal("money").valid, parse_int("n").valid, parse_dayfirst_date("day").valid, df["day"].rlike(STRICT_DATE_SHAPE)).first()
+        assert list(row) == [fits] * 4

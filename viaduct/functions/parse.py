@@ -17,10 +17,10 @@ from viaduct.functions.text import col_of
 
 # Shape of a comma-decimal number once thousands dots are removed and the
 # decimal comma became a dot: optional minus, digits, at most one dot.
-_NUMBER_SHAPE = r"^-?[0-9]*\.?[0-9]*$"
+_NUMBER_SHAPE = r"^-?[0-9]*\.?[0-9]*\z"
 # Day-first date: 1-2 digit day, 1-2 digit month, 4 digit year.
-_DAYFIRST_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_INT_SHAPE = r"^-?[0-9]+$"
+_DAYFIRST_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_INT_SHAPE = r"^-?[0-9]+\z"
 
 
 class Parsed(NamedTuple):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viaduct.functions.text import blank_to_null, col_of, fold
 
 # Date text written exactly as two digits, slash, two digits, slash, four digits.
-STRICT_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+STRICT_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _false_if_null(p: Column) -> Column:
