@@ -6,6 +6,7 @@ import uuid
 import zipfile
 from collections import Counter
 
+import pytest
 from golden import golden_raw
 
 from viaduct.plans import jobs
@@ -78,5 +79,9 @@ def test_stream_ingest_survives_a_restart(spark):
         streaming.start_table_ingest(spark, landing, spec, wh, checkpoint).awaitTermination()
     summary = streaming.table_summary(wh, spec.raw_name).collect()[0]
     assert (summary.rows, summary.files) == (7, 2)
-    got = Counter(tuple(r) for r in wh.table(spec.raw_name).drop("_source").collect())
+    got = Counter(tuple(r) for r in wh.table(spec.raw_name).collect())
     assert got == Counter(tuple(r) for r in rows)
+    wh.replace(raw.of(spec), spec.raw_name)
+    with pytest.raises(ValueError, match="rows of other jobs"):
+        streaming.start_table_ingest(spark, landing, spec, wh, checkpoint)
+    assert wh.table(spec.raw_name).count() == 7

@@ -93,3 +93,29 @@ def test_audit_report_reports_unreadable_tables(spark):
     errors = [r for r in report if r.error]
     assert errors and all(r.value is None for r in errors)
     assert any(r.section == "trip_quality" and r.name == "R04" and r.value == 1 for r in report)
+
+
+def test_a_result_stays_readable_while_its_table_is_replaced(spark):
+    wh = _wh(spark)
+    old = wh.replace(spark.range(5), "numbers")
+    held = wh.table("numbers")
+    wh.replace(spark.range(7), "numbers")
+    assert (old.count(), held.count(), wh.table("numbers").count()) == (5, 5, 7)
+    wh.replace(spark.range(2).withColumnRenamed("id", "other"), "numbers")
+    assert wh.table("numbers").columns == ["other"] and old.count() == 5
+
+
+def test_a_failed_write_leaves_the_old_table(spark):
+    wh = _wh(spark)
+    wh.replace(spark.range(5), "numbers")
+    with pytest.raises(Exception, match="made to fail"):
+        wh.replace(spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), "numbers")
+    assert wh.table("numbers").count() == 5
+
+
+def test_tables_are_recreated_with_their_declared_schema(spark):
+    wh = _wh(spark)
+    wh.replace(spark.range(5), TRIPS.raw_name)
+    first = jobs.table_create(spark, wh).collect()
+    assert first == jobs.table_create(spark, wh).collect() and {r.rows for r in first} == {0}
+    assert [r.column_name for r in first if r.table_name == TRIPS.raw_name] == TRIPS.raw_columns

@@ -5,6 +5,7 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viaduct.sources.delimited import FIELDS, LINE, read_delimited, read_zip_members, with_extras
@@ -63,3 +64,14 @@ def test_zip_member_is_read_in_place(spark):
     a = read_zip_members(spark, archive, ["2025_A.csv"], SCHEMA).collect()
     b = read_zip_members(spark, archive, ["2025_B.csv"], SCHEMA).collect()
     assert len(a) == 5 and [tuple(r) for r in b] == [("001", 'São "x"; y', "c:\\")]
+
+
+def test_long_fields_and_rows_load_and_no_mode_drops_fields(spark, tmp_path):
+    # Made-up lines: a long field in a short line, a row of 9 MB, and one field too many.
+    path = tmp_path / "long.csv"
+    path.write_text("a;b;c\n" + "x" * 200_000 + ";1\n" + "y" * 9_000_000 + ";2;3\n1;2;3;4\n")
+    kept = read_delimited(spark, str(path), with_extras(SCHEMA, FIELDS, LINE), long_lines="keep")
+    assert sorted((len(r.a), r[FIELDS]) for r in kept.collect()) == [(1, 4), (200_000, 2), (9_000_000, 3)]
+    assert kept.where(F.col(FIELDS) > 3).first()[LINE] == "1;2;3;4"
+    with pytest.raises(Exception, match="_line"):
+        read_delimited(spark, str(path), SCHEMA, long_lines="keep").collect()

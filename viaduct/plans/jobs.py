@@ -1,10 +1,11 @@
 """The pipeline jobs: ingest, transform (quarantine or strict), publish gold, audit, full refresh.
 
-Every job validates before it replaces anything: inputs are parsed or
-classified into a scratch folder first (which also cuts lineage so nothing is
-computed twice), and only when every table is ready are the catalog tables
-overwritten. Overwrites replace whole tables, so rerunning a job, or the whole
-refresh after a stop, ends in the same catalog as one clean run.
+Every job validates before it replaces anything: new table versions are written
+beside the old ones, and only when every table is ready does the catalog switch
+to them. Switches replace whole tables, so rerunning a job, or the whole refresh
+after a stop, ends in the same catalog as one clean run. The stages of a refresh
+hand each other the versions they wrote, so another refresh at the same time
+cannot mix its rows in.
 """
 
 from __future__ import annotations
@@ -20,8 +21,7 @@ from viaduct.sources.catalog import (
     Scratch,
     Warehouse,
     fingerprint,
-    folder_exists,
-    publish_folder,
+    finished_folder,
     remove_own_folder,
     shared_dir,
 )
@@ -62,32 +62,41 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 # Extract ------------------------------------------------------------------------
 
-def table_create(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Creates any missing raw and silver table with its declared schema."""
+def table_create(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Drops every raw and silver table and creates it again, empty, with its declared schema.
+
+    Returns one row per column as the catalog then describes it: table_name,
+    position (from 1), column_name, type, rows (of the table).
+    """
+    columns = []
     for spec in ALL:
-        warehouse.create(spec.raw_name, spec.raw_schema())
         empty = spark.createDataFrame([], spec.raw_schema())
-        warehouse.create(spec.silver_name, project(empty, spec).schema)
+        for name, schema in ((spec.raw_name, empty.schema), (spec.silver_name, project(empty, spec).schema)):
+            warehouse.create(name, schema, replace=True)
+            table = warehouse.table(name)
+            rows = table.count()
+            columns += [(name, i, column, kind, rows) for i, (column, kind) in enumerate(table.dtypes, 1)]
+    return spark.createDataFrame(columns, "table_name string, position int, column_name string, type string, rows bigint")
+
+
+def _ingest(spark: SparkSession, archives: list[str] | str, warehouse: Warehouse, year: str) -> tuple[RawTables, list[tuple[str, int]]]:
+    versions = {}
+    for spec in ALL:
+        df = read_zip_members(spark, archives, [member_name(spec, year)], spec.raw_schema(), long_lines="fail")
+        counted, obs = _counted(df, f"ingest_{spec.raw_name}")
+        versions[spec] = (warehouse.write_version(counted, spec.raw_name), obs)
+    raw = RawTables(**{spec.entity: warehouse.switch(spec.raw_name, path) for spec, (path, _) in versions.items()})
+    return raw, [(spec.raw_name, int(obs.get["rows"])) for spec, (_, obs) in versions.items()]
 
 
-def raw_ingest(spark: SparkSession, archive: str, warehouse: Warehouse, year: str = "2025") -> DataFrame:
-    """Loads the four CSV members of a monthly archive into the raw tables.
+def raw_ingest(spark: SparkSession, archives: list[str] | str, warehouse: Warehouse, year: str = "2025") -> DataFrame:
+    """Loads the four CSV members of one or more monthly archives into the raw tables.
 
-    Members are parsed in place on the executors and staged first; a line with
-    more fields than its table fails the job before any raw table changes.
+    Members are parsed in place on the executors, each row written once; a line
+    with more fields than its table fails the job before any raw table changes.
     Returns table_name, rows (data lines loaded).
     """
-    loaded = []
-    with Scratch(spark, "ingest") as scratch:
-        staged = {}
-        for spec in ALL:
-            df = read_zip_members(spark, archive, [member_name(spec, year)], spec.raw_schema(), long_lines="fail")
-            counted, obs = _counted(df, f"ingest_{spec.raw_name}")
-            staged[spec.raw_name] = (scratch.stage(counted, spec.raw_name), obs)
-        for name, (df, obs) in staged.items():
-            warehouse.replace(df, name)
-            loaded.append((name, int(obs.get["rows"])))
-    return spark.createDataFrame(loaded, "table_name string, rows bigint")
+    return spark.createDataFrame(_ingest(spark, archives, warehouse, year)[1], "table_name string, rows bigint")
 
 
 def raw_tables(warehouse: Warehouse) -> RawTables:
@@ -114,19 +123,24 @@ def _staged_quarantine(raw: RawTables, scratch: Scratch) -> Quarantine:
 COUNTS_SCHEMA = "table_name string, reason string, rows bigint"
 
 
+def _quarantined(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> tuple[Silver, list[tuple[str, str, int]]]:
+    with Scratch(spark, "quarantine") as scratch:
+        staged = _staged_quarantine(raw, scratch)
+        counts = [tuple(r) for r in staged.counts().collect()]  # a few rows per table
+        versions = [(spec.silver_name, warehouse.write_version(staged.accepted(spec), spec.silver_name)) for spec in ALL]
+        rejects = warehouse.write_version(staged.rejected_all(), REJECTS_TABLE)
+    silver = Silver(*(warehouse.switch(name, path) for name, path in versions))
+    warehouse.switch(REJECTS_TABLE, rejects)
+    return silver, counts
+
+
 def silver_quarantine(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
     """Converts raw to silver, writes accepted rows and quarantines the rest with reasons.
 
     All four tables are classified (children against accepted trips) and staged
     before any silver table is replaced. Returns table_name, reason, rows.
     """
-    with Scratch(spark, "quarantine") as scratch:
-        staged = _staged_quarantine(raw, scratch)
-        counts = [tuple(r) for r in staged.counts().collect()]  # a few rows per table
-        for spec in ALL:
-            warehouse.replace(staged.accepted(spec), spec.silver_name)
-        warehouse.replace(staged.rejected_all(), REJECTS_TABLE)
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    return spark.createDataFrame(_quarantined(spark, raw, warehouse)[1], COUNTS_SCHEMA)
 
 
 def silver_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
@@ -146,10 +160,10 @@ def silver_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) ->
             if found.get("rejected", 0):
                 reasons = ", ".join(f"{r}: {n}" for r, n in found.items() if r not in ("accepted", "rejected") and n)
                 raise ConstraintViolation(f"{spec.raw_name}: {found['rejected']} rows violate constraints ({reasons})")
-        written = []
-        for spec in ALL:  # trips first, then children
-            warehouse.replace(staged.accepted(spec), spec.silver_name)
-            written.append((spec.silver_name, by_table[spec.raw_name]["accepted"]))
+        versions = [(spec.silver_name, warehouse.write_version(staged.accepted(spec), spec.silver_name)) for spec in ALL]
+    for name, path in versions:  # trips first, then children
+        warehouse.switch(name, path)
+    written = [(spec.silver_name, by_table[spec.raw_name]["accepted"]) for spec in ALL]
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
@@ -185,30 +199,30 @@ def materialized_quarantine(spark: SparkSession, folder: str) -> Transformed:
     the raw files (names, lengths, modification times) and of the transform's
     code. Later queries over the same raw files read it instead of re-running
     the quarantine; a change to any raw file or rule gives a new fingerprint.
-    The folder appears in one rename once every table is written.
+    Each attempt writes a folder of its own and the counts last, so an attempt
+    counts as finished only when these are complete, on any kind of storage.
     """
     key = fingerprint(spark, [raw_path(folder, spec) for spec in ALL], salt=_transform_code_digest())
     target = f"{shared_dir(spark).rstrip('/')}/viaduct-silver/{key}"
-    if not folder_exists(spark, target):
+    done = finished_folder(spark, target, "_counts/_SUCCESS")
+    if done is None:
         raw = read_raw_parquet(spark, folder)
-        staging = f"{target}.{uuid.uuid4().hex}.tmp"
+        done = f"{target}/{uuid.uuid4().hex}"
         try:
             with Scratch(spark, "silver") as scratch:
                 staged = _staged_quarantine(raw, scratch)
                 for spec in ALL:
-                    staged.accepted(spec).write.parquet(f"{staging}/{spec.silver_name}")
-                staged.rejected_all().write.parquet(f"{staging}/{REJECTS_TABLE}")
-                staged.counts().coalesce(1).write.parquet(f"{staging}/_counts")
-            if not publish_folder(spark, staging, target):
-                remove_own_folder(spark, staging)
+                    staged.accepted(spec).write.parquet(f"{done}/{spec.silver_name}")
+                staged.rejected_all().write.parquet(f"{done}/{REJECTS_TABLE}")
+                staged.counts().coalesce(1).write.parquet(f"{done}/_counts")
         except BaseException:
-            remove_own_folder(spark, staging)
+            remove_own_folder(spark, done)
             raise
     read = spark.read.parquet
     return Transformed(
-        silver=Silver(*(read(f"{target}/{spec.silver_name}") for spec in ALL)),
-        rejects=read(f"{target}/{REJECTS_TABLE}"),
-        counts=read(f"{target}/_counts"),
+        silver=Silver(*(read(f"{done}/{spec.silver_name}") for spec in ALL)),
+        rejects=read(f"{done}/{REJECTS_TABLE}"),
+        counts=read(f"{done}/_counts"),
     )
 
 
@@ -253,9 +267,7 @@ def publish_audit_report(
     warehouse: Warehouse,
 ) -> DataFrame:
     """Builds the audit report and publishes it as a table; returns the table."""
-    report = audit.audit_report(spark, raw_of, silver_of)
-    warehouse.replace(report, REPORT_TABLE)
-    return warehouse.table(REPORT_TABLE)
+    return warehouse.replace(audit.audit_report(spark, raw_of, silver_of), REPORT_TABLE)
 
 
 def warehouse_readers(warehouse: Warehouse) -> tuple[Callable[[str], DataFrame], Callable[[str], DataFrame]]:
@@ -278,13 +290,13 @@ def full_refresh(spark: SparkSession, archive: str, warehouse: Warehouse, year:
             raise RefreshError(stage, e) from e
 
     run("table_create", lambda: table_create(spark, warehouse))
-    ingested = run("raw_ingest", lambda: raw_ingest(spark, archive, warehouse, year).collect())
-    counts = run("silver_quarantine", lambda: silver_quarantine(spark, raw_tables(warehouse), warehouse).collect())
-    gold = run("gold_publish", lambda: gold_publish(spark, silver_tables(warehouse), warehouse).collect())
-    raw_of, silver_of = warehouse_readers(warehouse)
-    report_rows = run("audit_report", lambda: publish_audit_report(spark, raw_of, silver_of, warehouse).count())
+    raw, tables = run("raw_ingest", lambda: _ingest(spark, archive, warehouse, year))
+    silver, counts = run("silver_quarantine", lambda: _quarantined(spark, raw, warehouse))
+    gold = run("gold_publish", lambda: gold_publish(spark, silver, warehouse).collect())
+    specs = {spec.entity: spec for spec in ALL}
+    report = run("audit_report", lambda: publish_audit_report(spark, lambda e: raw.of(specs[e]), lambda e: silver.of(specs[e]), warehouse))
+    report_rows = report.count()
 
-    tables = [(r["table_name"], r["rows"]) for r in ingested]
     silver_names = {spec.raw_name: spec.silver_name for spec in ALL}
     tables += [(silver_names[t], n) for t, reason, n in counts if reason == "accepted"]
     tables.append((REJECTS_TABLE, sum(n for _, reason, n in counts if reason == "rejected")))

@@ -29,8 +29,8 @@ def append_twice(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, tab
 def reload_times(spark: SparkSession, rows: DataFrame, warehouse: Warehouse, table: str, times: int = 3) -> DataFrame:
     """Loads ``rows`` into ``table`` ``times`` times, each load replacing the content."""
     for _ in range(times):
-        warehouse.replace(rows, table)
-    return content_with_copies(warehouse.table(table))
+        stored = warehouse.replace(rows, table)
+    return content_with_copies(stored)
 
 
 def partitioned_trips(spark: SparkSession, trips: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
@@ -43,8 +43,7 @@ def partitioned_trips(spark: SparkSession, trips: DataFrame, warehouse: Warehous
         "start_year": F.year("start_date").cast("int"),
         "start_month": F.month("start_date").cast("int"),
     })
-    warehouse.replace(keyed, table, partition_by=["start_year", "start_month"])
-    back = warehouse.table(table)
+    back = warehouse.replace(keyed, table, partition_by=["start_year", "start_month"])
     return back.groupBy("start_year", "start_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"),
         F.sum("total_cost").cast("decimal(20,2)").alias("total_cost"),

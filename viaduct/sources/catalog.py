@@ -2,9 +2,14 @@
 
 A ``Warehouse`` is one database of the session catalog whose tables are
 external Parquet tables under a root folder (by default the database folder in
-``spark.sql.warehouse.dir``), so their files outlive any one session. Writes
-replace or append whole tables through Spark's commit protocol; views are plain
-catalog views over those tables.
+``spark.sql.warehouse.dir``), so their files outlive any one session. Views are
+plain catalog views over those tables.
+
+A table is never overwritten in place. Each replacement is written to a new
+version folder, and the catalog table is pointed at it once the files are
+complete: a job that stops while writing leaves the old version in place, and
+results read from an older version stay readable. Old versions are kept; remove
+them with the storage's own retention rules once no job reads them.
 
 Scratch data that cuts lineage between job stages goes under
 ``spark.checkpoint.dir``, the shared folder the cluster names for that; only
@@ -16,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -68,17 +74,11 @@ def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     return digest.hexdigest()[:32]
 
 
-def publish_folder(spark: SparkSession, staging: str, target: str) -> bool:
-    """Moves a finished staging folder to ``target`` in one rename; False if another run got there first."""
-    src, fs = _hadoop_path(spark, staging)
-    dst, _ = _hadoop_path(spark, target)
-    fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
-
-
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
+def finished_folder(spark: SparkSession, parent: str, marker: str) -> str | None:
+    """The first folder in ``parent``, by name, that holds the file ``marker``."""
+    found, fs = _hadoop_path(spark, f"{parent}/*/{marker}")
+    names = sorted(f.getPath().toString() for f in fs.globStatus(found) or [])
+    return names[0].removesuffix(f"/{marker}") if names else None
 
 
 class Scratch:
@@ -133,18 +133,55 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Replaces the table's content (and schema) with ``df``."""
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(table))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
+    def write_version(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+        """Writes ``df`` to a new version folder of ``table``; readers see it after ``switch``."""
+        path = f"{self.path(table)}/version-{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by or []).parquet(path)
+        return path
+
+    def switch(self, table: str, path: str) -> DataFrame:
+        """Points ``table`` at a complete version; returns that version, whatever other jobs write later."""
+        version = self.spark.read.parquet(path)
+        for attempt in range(5):
+            try:
+                self._point(table, path, version.schema)
+                break
+            except AnalysisException as e:  # another job created or dropped the table just now
+                if attempt == 4 or e.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND"):
+                    raise
         self._written(table)
+        return version
+
+    def _point(self, table: str, path: str, schema: T.StructType) -> None:
+        name = self.name(table)
+        if self.exists(table) and (self._partitioned(table) or self.table(table).schema != schema):
+            self.drop(table)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+        if self._partitioned(table):
+            self.spark.catalog.recoverPartitions(name)
+        else:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(name)
+
+    def _partitioned(self, table: str) -> bool:
+        return any(c.isPartition for c in self.spark.catalog.listColumns(self.name(table)))
+
+    def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Replaces the table's content (and schema) with ``df``; returns the stored rows."""
+        return self.switch(table, self.write_version(df, table, partition_by))
 
     def append(self, df: DataFrame, table: str) -> None:
         """Adds ``df``'s rows; an empty ``df`` leaves the table unchanged."""
-        df.write.mode("append").format("parquet").option("path", self.path(table)).saveAsTable(self.name(table))
-        self._written(table)
+        if self.exists(table):
+            df.write.mode("append").format("parquet").saveAsTable(self.name(table))
+            self._written(table)
+        else:
+            self.replace(df, table)
+
+    def location(self, table: str) -> str:
+        """The folder that the catalog table reads."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'")
+        return rows.first()["data_type"]
 
     def _written(self, table: str) -> None:
         if self.on_write is not None:

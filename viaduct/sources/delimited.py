@@ -9,7 +9,9 @@ unpacked to disk and never passed through the driver.
 
 Fields bind by position; header names are ignored. A short line is padded with
 ''. A line with more fields than the schema either fails the read
-(``long_lines="fail"``) or is kept with its text (``long_lines="keep"``).
+(``long_lines="fail"``) or is kept with its text (``long_lines="keep"``, which
+needs the column ``_line``, so that no field is lost). A row may take up to
+``block_size`` bytes, 64 MiB unless a read asks for more.
 Besides the data columns, a schema may ask for these columns:
 
 * ``_fields`` (int): number of fields found on the line;
@@ -32,6 +34,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 FIELDS, LINE, SOURCE = "_fields", "_line", "_source"
 EXTRA_COLUMNS = (FIELDS, LINE, SOURCE)
 FORMAT = "viaduct_delimited"
+BLOCK_SIZE = 1 << 26
 
 
 class LongLineError(ValueError):
@@ -39,6 +42,7 @@ class LongLineError(ValueError):
 
 
 def _odd_rows(lines: list[str], columns: list[str], sep: str) -> Iterator[tuple[list[str], int, str]]:
+    csv.field_size_limit((1 << 31) - 1)  # fields are as long as their row allows
     for text in lines:
         for fields in csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True):
             yield fields, len(fields), text
@@ -54,12 +58,14 @@ def parse_delimited(
     long_lines: str = "fail",
     source: str = "",
     extras: tuple[str, ...] = (),
-    block_size: int = 1 << 22,
+    block_size: int = BLOCK_SIZE,
 ):
     """Yields Arrow record batches of ``columns`` (all strings) plus the requested extras."""
     import pyarrow as pa
     import pyarrow.csv as pc
 
+    if long_lines == "keep" and LINE not in extras:
+        raise ValueError(f"keeping long lines needs the column {LINE}, which holds their surplus fields")
     n = len(columns)
     odd: list[str] = []
     too_long: list[tuple[int, str]] = []
@@ -76,7 +82,7 @@ def parse_delimited(
     def check_long() -> None:
         if too_long:
             fields, text = too_long[0]
-            raise LongLineError(f"{source}: line with {fields} fields, {n} declared: {text[:200]!r}")
+            raise LongLineError(f"{source}: line with {fields} fields, {n} declared: {text!r}")
 
     def finish(batch_cols: dict[str, pa.Array], size: int, fields, lines) -> pa.RecordBatch:
         out = dict(batch_cols)
@@ -125,10 +131,12 @@ def parse_delimited(
     yield from flush_odd()
 
 
-def _open(path: str):
+def open_file(path: str):
     """A seekable binary file on any filesystem pyarrow knows (local, HDFS, S3, ...)."""
     from pyarrow import fs
 
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
     filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
     return filesystem.open_input_file(inner)
 
@@ -178,10 +186,11 @@ class DelimitedReader(DataSourceReader):
             encoding=opts.get("encoding", "iso-8859-1"),
             header=opts.get("header", "true").lower() == "true",
             long_lines=opts.get("long_lines", "fail"),
+            block_size=int(opts.get("block_size", BLOCK_SIZE)),
             extras=self.extras,
         )
         names = [f.name for f in self.schema.fields]
-        with _open(partition.path) as handle:
+        with open_file(partition.path) as handle:
             if partition.member is None:
                 batches = parse_delimited(handle, self.columns, source=partition.path, **kwargs)
                 yield from (b.select(names) for b in batches)
@@ -224,6 +233,7 @@ def read_delimited(
     encoding: str = "iso-8859-1",
     header: bool = True,
     long_lines: str = "fail",
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Rows of plain delimited files (files or folders), all text, bound by position."""
     register(spark)
@@ -232,6 +242,7 @@ def read_delimited(
         spark.read.format(FORMAT).schema(schema)
         .option("paths", json.dumps(paths)).option("sep", sep).option("encoding", encoding)
         .option("header", str(header).lower()).option("long_lines", long_lines)
+        .option("block_size", block_size)
         .load()
     )
 
@@ -246,6 +257,7 @@ def read_zip_members(
     encoding: str = "iso-8859-1",
     header: bool = True,
     long_lines: str = "fail",
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Rows of the named CSV members of ZIP archives, read in place, all text, by position."""
     register(spark)
@@ -255,5 +267,6 @@ def read_zip_members(
         .option("paths", json.dumps(archives)).option("members", json.dumps(members))
         .option("sep", sep).option("encoding", encoding)
         .option("header", str(header).lower()).option("long_lines", long_lines)
+        .option("block_size", block_size)
         .load()
     )

@@ -11,15 +11,14 @@ totals from the checkpoint instead of recounting.
 
 from __future__ import annotations
 
-import io
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from viaduct.operators.audit import Rule
-from viaduct.sources.delimited import SOURCE, parse_delimited, with_extras
+from viaduct.sources.catalog import Warehouse
+from viaduct.sources.delimited import SOURCE, open_file, parse_delimited, with_extras
 from viaduct.spec import TableSpec
 
 
@@ -37,15 +36,14 @@ def _parser(columns: list[str], out_schema: T.StructType, sep: str, encoding: st
 
     def parse(batches):
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
-                parsed = parse_delimited(
-                    io.BytesIO(content), columns, sep=sep, encoding=encoding, header=header,
-                    long_lines="fail", source=path, extras=(SOURCE,),
-                )
-                for b in parsed:
-                    yield b.select(names)
+            for path in batch.column("path").to_pylist():
+                with open_file(path) as handle:
+                    parsed = parse_delimited(
+                        handle, columns, sep=sep, encoding=encoding, header=header,
+                        long_lines="fail", source=path, extras=(SOURCE,),
+                    )
+                    for b in parsed:
+                        yield b.select(names)
 
     return parse
 
@@ -64,7 +62,7 @@ def landing_stream(
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select("path", "content")
+    files = reader.load(folder).select("path")  # contents are read on the executors, as streams
     out_schema = with_extras(spec.raw_schema(), SOURCE)
     return files.mapInArrow(_parser(spec.raw_columns, out_schema, sep, encoding, header), out_schema)
 
@@ -86,14 +84,6 @@ def start_raw_ingest(
     return writer.start(target)
 
 
-def ingested_summary(spark: SparkSession, target: str, table_name: str) -> DataFrame:
-    """table_name, rows, files: what the sink has committed so far."""
-    landed = spark.read.parquet(target)
-    return landed.agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_distinct(SOURCE).cast("bigint").alias("files")
-    ).select(F.lit(table_name).alias("table_name"), "rows", "files")
-
-
 def start_rule_counts(
     spark: SparkSession,
     folder: str,
@@ -133,7 +123,7 @@ def start_table_ingest(
     spark: SparkSession,
     folder: str,
     spec: TableSpec,
-    warehouse,
+    warehouse: Warehouse,
     checkpoint: str,
     *,
     available_now: bool = True,
@@ -143,21 +133,29 @@ def start_table_ingest(
 
     The table is an external Parquet table over the stream sink's folder;
     reads honour the sink's commit log, so a micro-batch is visible exactly
-    once, and never half-written, even across restarts.
+    once, and never half-written, even across restarts. A table that other jobs
+    filled has its rows elsewhere: the stream then refuses to start. File names
+    are kept in the sink's files, not in the table's columns.
     """
-    target = warehouse.path(spec.raw_name)
-    columns = ", ".join(f"`{c}` STRING" for c in spec.raw_columns + [SOURCE])
+    target = _sink_folder(warehouse, spec.raw_name)
+    columns = ", ".join(f"`{c}` STRING" for c in spec.raw_columns)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {warehouse.name(spec.raw_name)} ({columns}) USING parquet LOCATION '{target}'"
     )
+    if not warehouse.location(spec.raw_name).endswith(target.split(":", 1)[-1].lstrip("/")):
+        raise ValueError(f"{spec.raw_name} holds rows of other jobs; stream into another database or drop the table first")
     return start_raw_ingest(
         spark, folder, spec, target, checkpoint, available_now=available_now, max_files_per_trigger=max_files_per_trigger
     )
 
 
-def table_summary(warehouse, table_name: str) -> DataFrame:
-    """table_name, rows, files: what the streamed catalog table holds."""
-    landed = warehouse.table(table_name)
+def _sink_folder(warehouse: Warehouse, table: str) -> str:
+    return f"{warehouse.path(table)}/stream"
+
+
+def table_summary(warehouse: Warehouse, table_name: str) -> DataFrame:
+    """table_name, rows, files: what the stream has committed to the table so far."""
+    landed = warehouse.spark.read.parquet(_sink_folder(warehouse, table_name))
     return landed.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_distinct(SOURCE).cast("bigint").alias("files")
     ).select(F.lit(table_name).alias("table_name"), "rows", "files")
