@@ -115,3 +115,22 @@ def test_urls_follow_rules_then_templates(spark):
     assert tuple(found[80][c] for c in ("host", "path", "rule", "verdict")) == ("x.example.org", "/bad/1", "example.org/bad/", "block")
     assert [found[i]["verdict"] for i in (81, 82, 83, 87)] == ["allow", "block", "allow", "allow"]
     assert [(found[i]["host"], found[i]["path"], found[i]["rule"]) for i in (84, 85, 86)] == [("", "", None), ("", "", None), ("org", "", None)]
+
+
+def verdicts(spark, urls, rules):
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    return {urls[r["page_id"]]: r["verdict"] for r in url_templates.judge_urls(pages, rules).collect()}
+
+
+def test_a_blocked_section_stands_out_among_many_of_its_size(spark):
+    rules = [("block", "a.org/s0/"), *(("allow", f"a.org/s{i}/x") for i in range(1, 12))]
+    urls = [f"http://a.org/s{i}/x{j}" for i in range(12) for j in range(100)]
+    # The same sections without rules on another host.
+    found = verdicts(spark, [*urls, *(f"http://b.org/s{i}/new" for i in range(12))], rules)
+    assert [found[f"http://b.org/s{i}/new"] for i in range(12)] == ["block"] + ["allow"] * 11
+
+
+def test_single_blocked_pages_do_not_stand_out_among_many(spark):
+    host, path = F.lit("a.org").alias("host"), F.concat(F.lit("/"), "id").alias("path")
+    urls = spark.range(2000).select(host, path, (F.col("id") % 500 == 0).cast("int").alias("blocked"))
+    assert [r["template"] for r in url_templates.url_templates(urls).select("template").distinct().collect()] == ["/*"]

@@ -1,8 +1,9 @@
 """URL filtering by rules and, where no rule fits, by a path-template tree learned from labelled urls.
 
 Per host, paths form a tree of segments. Level by level, a branch keeps its own name only if it differs
-from its siblings: segments that are rare among many (ids, titles, dates) and branches whose share of
-blocked urls is statistically that of their parent merge into one wildcard branch. The remaining
+from its siblings: branches whose share of blocked urls is statistically that of their parent merge into
+one wildcard branch, and so do those with too few labelled urls to tell (ids, titles, dates). The more
+siblings are compared, the more it takes to stand out by more than chance. The remaining
 templates are judged by purity: the share of blocked urls among their labelled ones, smoothed towards
 the same template on all hosts and then towards the whole table, so templates without labels get a
 verdict too.
@@ -24,9 +25,7 @@ from viaduct.llm.files import stored
 
 ALLOW, BLOCK = "allow", "block"
 DEPTH = 3
-#: A node with at least so many children names only those with at least that part of its urls.
-CROWDED = 10
-#: How many standard errors a branch must be away from its parent to stay apart.
+#: How many standard errors a branch must be away from its parent to stay apart, if it has no siblings.
 APART = 2.0
 #: Weight, in labelled urls, of the wider template that a purity is smoothed towards.
 PRIOR_URLS = 5.0
@@ -55,14 +54,29 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found
 
 
+def _evidence(labelled: Column, bad: Column, rate: Column) -> Column:
+    """How unlikely (-ln of the chance, at least) ``bad`` of ``labelled`` urls are blocked where ``rate`` of all are.
+
+    Unlike a count of standard errors this also holds for a handful of urls and for rates near 0 or 1.
+    """
+
+    def part(n: Column, share: Column) -> Column:
+        return F.coalesce(n * (F.ln(n) - F.ln(labelled * share)), F.lit(0.0))  # ln(0) is NULL
+
+    return part(bad, rate) + part(labelled - bad, 1 - rate)
+
+
+def _needed(siblings: Column) -> Column:
+    """The evidence that sets a branch apart when so many are compared."""
+    return F.lit(APART**2 / 2) + F.ln(siblings)
+
+
 def _apart(branches: DataFrame, parent: list[str]) -> DataFrame:
-    """The branches (``parent`` columns and segment) that are neither rare in a crowd nor like their parent."""
-    parents = branches.groupBy(*parent).agg(F.count("*").alias("children"), F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+    """The branches (``parent`` columns and segment) that are not like their parent."""
+    parents = branches.groupBy(*parent).agg(F.count_if(F.col("labelled") > 0).alias("siblings"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
     rate = (F.col("all_bad") + 1) / (F.col("all_labelled") + 2)
-    error = F.sqrt(rate * (1 - rate) / F.col("labelled"))
-    common = (F.col("children") < CROWDED) | (F.col("n") * CROWDED >= F.col("all_n"))
-    differs = (F.col("labelled") > 0) & (F.abs(F.col("bad") / F.col("labelled") - rate) > APART * error)
-    return branches.join(parents, parent).where(common & differs).select(*parent, "segment")
+    differs = _evidence(F.col("labelled"), F.col("bad"), rate) > _needed(F.col("siblings"))
+    return branches.join(parents, parent).where(differs).select(*parent, "segment")
 
 
 def _distinct_branches(urls: DataFrame) -> DataFrame:
@@ -70,8 +84,8 @@ def _distinct_branches(urls: DataFrame) -> DataFrame:
 
     A branch without labels keeps it if that branch stands out over all hosts together.
     """
-    sums = [F.sum(c).alias(c) for c in ("n", "labelled", "bad")]
-    urls = urls.where("segment IS NOT NULL").select("host", "template", "segment", F.lit(1).alias("n"), F.col("blocked").isNotNull().cast("int").alias("labelled"), F.coalesce("blocked", F.lit(0)).alias("bad"))
+    sums = [F.sum(c).alias(c) for c in ("labelled", "bad")]
+    urls = urls.where("segment IS NOT NULL").select("host", "template", "segment", F.col("blocked").isNotNull().cast("int").alias("labelled"), F.coalesce("blocked", F.lit(0)).alias("bad"))
     branches = urls.groupBy("host", "template", "segment").agg(*sums)
     everywhere = _apart(branches.groupBy("template", "segment").agg(*sums), ["template"])
     inherited = branches.where("labelled = 0").join(everywhere, ["template", "segment"]).select("host", "template", "segment")
