@@ -134,3 +134,14 @@ def test_single_blocked_pages_do_not_stand_out_among_many(spark):
     host, path = F.lit("a.org").alias("host"), F.concat(F.lit("/"), "id").alias("path")
     urls = spark.range(2000).select(host, path, (F.col("id") % 500 == 0).cast("int").alias("blocked"))
     assert [r["template"] for r in url_templates.url_templates(urls).select("template").distinct().collect()] == ["/*"]
+
+
+def test_urls_that_part_deep_in_their_paths_are_told_apart(spark):
+    days = [f"http://a.org/2024/{i % 12}/{i}" for i in range(60)]
+    rules = [*(("block", f"{day[7:]}/casino/x") for day in days), *(("allow", f"{day[7:]}/news/x") for day in days)]
+    urls = [f"{day}/{topic}/x" for day in days for topic in ("casino", "news")]
+    trap = "http://a.org" + "/again" * 300  # too few labels to go down to its end
+    found = verdicts(spark, [*urls, "http://a.org/2025/1/1/casino/new", "http://a.org/2025/1/1/news/new", trap], rules)
+    assert found["http://a.org/2025/1/1/casino/new"] == "block"
+    assert found["http://a.org/2025/1/1/news/new"] == "allow"
+    assert trap in found

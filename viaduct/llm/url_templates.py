@@ -9,14 +9,14 @@ the same template on all hosts and then towards the whole table, so templates wi
 verdict too.
 
 Defined results: a NULL url, or one without ``://``, has an empty host and path and is judged like a host
-without labels; repeated urls count as often as they occur; segments beyond ``DEPTH`` don't tell
-templates apart; without any label everything is allowed.
+without labels; repeated urls count as often as they occur; without any label everything is allowed.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from viaduct.llm.files import stored
 
 ALLOW, BLOCK = "allow", "block"
-DEPTH = 3
 #: How many standard errors a branch must be away from its parent to stay apart, if it has no siblings.
 APART = 2.0
 #: Weight, in labelled urls, of the wider template that a purity is smoothed towards.
@@ -85,23 +84,40 @@ def _distinct_branches(urls: DataFrame) -> DataFrame:
     A branch without labels keeps it if that branch stands out over all hosts together.
     """
     sums = [F.sum(c).alias(c) for c in ("labelled", "bad")]
-    urls = urls.where("segment IS NOT NULL").select("host", "template", "segment", F.col("blocked").isNotNull().cast("int").alias("labelled"), F.coalesce("blocked", F.lit(0)).alias("bad"))
+    urls = urls.select("host", "template", "segment", F.col("blocked").isNotNull().cast("int").alias("labelled"), F.coalesce("blocked", F.lit(0)).alias("bad"))
     branches = urls.groupBy("host", "template", "segment").agg(*sums)
     everywhere = _apart(branches.groupBy("template", "segment").agg(*sums), ["template"])
     inherited = branches.where("labelled = 0").join(everywhere, ["template", "segment"]).select("host", "template", "segment")
     return _apart(branches, ["host", "template"]).unionByName(inherited).withColumn("named", F.lit(True))
 
 
+def _can_split(urls: DataFrame) -> bool:
+    """Whether a branch of ``urls`` could stand out at this level or any further down.
+
+    No branch has more evidence than one with all blocked or all allowed urls of its template, on all hosts.
+    """
+    labels = urls.groupBy("template").agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
+    n, bad = F.col("n"), F.col("bad")
+    rate = (bad + 1) / (n + 2)
+    most = F.greatest(_evidence(bad, bad, rate), _evidence(n - bad, F.lit(0), rate))
+    return not labels.where(most > _needed(F.lit(2))).isEmpty()
+
+
 def url_templates(urls: DataFrame) -> DataFrame:
     """``urls`` (with columns host, path and blocked: 1, 0 or NULL for unlabelled) with each one's ``template``."""
-    split = F.filter(F.split("path", "/"), lambda s: s != "")
-    urls = urls.withColumn("segments", split).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        urls = stored(urls.withColumn("segment", F.get("segments", F.lit(level))), "url-level")
-        urls = urls.join(_distinct_branches(urls), ["host", "template", "segment"], "left")
-        step = F.when(F.col("segment").isNull(), "").when(F.col("named"), F.concat(F.lit("/"), F.col("segment"))).otherwise("/*")
-        urls = urls.withColumn("template", F.concat("template", step)).drop("named", "segment")
-    return urls.drop("segments")
+    # ``segments`` are those that the template doesn't cover yet.
+    split = F.coalesce(F.filter(F.split("path", "/"), lambda s: s != ""), F.array().cast("array<string>"))
+    urls = stored(urls.withColumn("segments", split).withColumn("template", F.lit("")), "url-level")
+    ended = []
+    while _can_split(longer := urls.where(F.size("segments") > 0)):
+        ended.append(urls.where(F.size("segments") == 0))
+        longer = longer.withColumn("segment", F.get("segments", F.lit(0)))
+        longer = longer.join(_distinct_branches(longer), ["host", "template", "segment"], "left")
+        step = F.when(F.col("named"), F.concat(F.lit("/"), F.col("segment"))).otherwise("/*")
+        longer = longer.withColumn("template", F.concat("template", step)).withColumn("segments", F.slice("segments", 2, F.size("segments")))
+        urls = stored(longer.select(*urls.columns), "url-level")
+    rest = urls.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("segments"))))
+    return reduce(DataFrame.unionByName, ended, rest).drop("segments")
 
 
 def template_purity(urls: DataFrame) -> DataFrame:
