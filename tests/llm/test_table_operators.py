@@ -69,6 +69,15 @@ def test_jaccard_classes_equal_brute_force(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_unlike_sets_with_partly_equal_numbers_keep_their_links(spark, monkeypatch):
+    number = jaccard_join._node
+    monkeypatch.setattr(jaccard_join, "_node", lambda s: number(s) >> 40 << 40)
+    texts = [" ".join(f"w{i}_{j}" for j in range(60)) for i in range(30)]
+    texts += [f"{t} more{i}" for i, t in enumerate(texts)]  # a near copy of each
+    found = jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i % 30 for i in range(60)}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.integers(-900, 900, (5, 8))

@@ -34,8 +34,6 @@ from viaduct.llm.set_keys import segment_keys
 BLOCK = 256
 #: The part of all shingles that is counted, as a multiple of the part in which similar sets may differ.
 COUNTED = 1.8
-#: Sets are told apart by so many bits while shingles are counted.
-LABEL = (1 << 40) - 1
 #: Shingles that are counted together when the sets of a tile are compared.
 COLUMNS = 1 << 13
 
@@ -122,11 +120,11 @@ def similar_documents(docs: DataFrame, num: int = 9, den: int = 10, words: int =
         sets = [np.unique(hasher(t.as_py())) for t in texts]
         return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int32()), pa.array([_node(s) for s in sets], pa.int64())], ["n", "node"])
 
-    @F.arrow_udf("struct<label:bigint,elements:array<bigint>>")
+    @F.arrow_udf("struct<node:bigint,elements:array<bigint>>")
     def sample(texts: pa.Array) -> pa.Array:
         sets = [np.unique(hasher(t.as_py())) for t in texts]
-        labels = pa.array([_node(s) & LABEL for s in sets], pa.int64())
-        return pa.StructArray.from_arrays([labels, _lists([s[: np.searchsorted(s, counted)].view(np.int64) for s in sets])], ["label", "elements"])
+        nodes = pa.array([_node(s) for s in sets], pa.int64())
+        return pa.StructArray.from_arrays([nodes, _lists([s[: np.searchsorted(s, counted)].view(np.int64) for s in sets])], ["node", "elements"])
 
     @F.arrow_udf("array<bigint>")
     def keys_of(texts: pa.Array) -> pa.Array:
@@ -134,12 +132,12 @@ def similar_documents(docs: DataFrame, num: int = 9, den: int = 10, words: int =
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     scanned = stored(source.select("doc_id", describe("text").alias("s")).select("doc_id", "s.n", "s.node"), "shingle-sets")
-    elements = source.select(sample("text").alias("s")).select("s.label", F.explode("s.elements").alias("element"))
-    owners = elements.groupBy("element").agg(F.min("label").alias("label"), F.max("label").alias("other")).where("label = other")
-    alone = owners.groupBy("label").agg(F.count("*").alias("alone"))
+    elements = source.select(sample("text").alias("s")).select("s.node", F.explode("s.elements").alias("element"))
+    owners = elements.groupBy("element").agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
+    alone = owners.groupBy("node").agg(F.count("*").alias("alone"))
     # A similar set lacks at most this part of a set's shingles.
     may_lack = F.floor(F.col("n") * (den - num) / den)
-    open_sets = scanned.where("n > 0").withColumn("label", F.col("node").bitwiseAND(F.lit(LABEL))).join(alone, "label", "left").where(F.coalesce("alone", F.lit(0)) <= may_lack)
+    open_sets = scanned.where("n > 0").join(alone, "node", "left").where(F.coalesce("alone", F.lit(0)) <= may_lack)
     chosen = stored(open_sets.groupBy("node", "n").agg(F.min("doc_id").alias("doc_id")), "open-sets")
     texts = source.join(copied_if_small(chosen), "doc_id")
     keys = stored(texts.select("node", F.explode(keys_of("text")).alias("key")), "set-keys")
