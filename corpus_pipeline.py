@@ -35,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the line runs that an earlier document already has; ``n_chars`` follows the new text."""
     shorter = line_runs.delete_repeated_runs(docs, min_words=50)
-    emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
+    emptied = (F.col("removed_lines") > 0) & ~F.col("text").rlike(line_runs.WORD)
     changed = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return shorter.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", changed).select(*docs.columns)
 

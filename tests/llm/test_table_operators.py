@@ -28,6 +28,17 @@ def test_repeated_runs_are_cut_from_later_documents(spark):
     assert line_runs.delete_repeated_runs(docs.limit(0)).count() == 0
 
 
+def test_words_of_a_run_are_separated_by_any_white_space(spark):
+    gaps = ["\t", "\u00a0", "\u3000"]
+    passages = ["\n".join(gap.join(f"w{n}_{i}_{j}" for j in range(20)) for i in range(3)) for n, gap in enumerate(gaps)]
+    table = "\n".join(f"| a{i}{' ' * 20}| b" for i in range(4))
+    blank = "\n".join(["\t" * 30 + " "] * 60)
+    texts = [*passages, table, blank] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["removed_lines"] for r in line_runs.delete_repeated_runs(docs).collect()}
+    assert [found[i] for i in range(10)] == [0] * 5 + [3, 3, 3, 0, 0]
+
+
 @pytest.mark.parametrize(("num", "den"), [(9, 10), (8, 10)])
 def test_similar_sets_share_a_key(num, den):
     rng, met = np.random.default_rng(1), 0

@@ -12,8 +12,9 @@ All of it is array expressions on single documents and one grouping by name; lin
 compared in pairs.
 
 Defined results: NULL and empty texts stay as they are, and so do rows whose id is NULL; blank lines
-count only inside a run; rows with one id count as one document. Words are the spaces between them
-plus one. Columns named ``removed_lines`` are replaced.
+count only inside a run; rows with one id count as one document. Words are separated by white space of
+any kind, tabs and no-break spaces included, and a line without words is blank. Columns named
+``removed_lines`` are replaced.
 """
 
 from __future__ import annotations
@@ -23,20 +24,18 @@ from pyspark.sql import functions as F
 
 from viaduct.llm.files import stored
 
-
-def _words(line: Column) -> Column:
-    line = F.trim(line)
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+#: A word: characters without white space, in Java's regular expressions.
+WORD = r"\P{IsWhite_Space}+"
 
 
 def _runs(lines: DataFrame, min_words: int, backwards: bool) -> DataFrame:
     """For each line the shortest run from it on with ``min_words`` words: columns doc_id, name, first, last."""
-    levels = min_words.bit_length()  # every line has a word, so longer runs are never needed
-    at = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.trim(F.get("lines", i)) != "")
+    levels = min_words.bit_length()  # every line in a run has a word, so longer runs are never needed
+    at = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("words", i) > 0)
     df = lines.withColumn("at", F.reverse(at) if backwards else at)
     salt = "backwards" if backwards else "forwards"
     df = df.withColumn("name0", F.transform("at", lambda i: F.xxhash64(F.lit(salt), F.get("lines", i))))
-    df = df.withColumn("words0", F.transform("at", lambda i: _words(F.get("lines", i)))).drop("lines")
+    df = df.withColumn("words0", F.transform("at", lambda i: F.get("words", i))).drop("lines", "words")
     for k in range(levels - 1):
         half = 1 << k
         name, words = F.col(f"name{k}"), F.col(f"words{k}")
@@ -69,6 +68,7 @@ def _runs(lines: DataFrame, min_words: int, backwards: bool) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The maximal runs of lines that an earlier place in the corpus already has: doc_id, first, last (line numbers from 0)."""
     lines = docs.where("doc_id IS NOT NULL AND text != ''").select("doc_id", F.split("text", "\n").alias("lines"))
+    lines = lines.withColumn("words", F.transform("lines", lambda line: F.regexp_count(line, F.lit(WORD))))
     runs = stored(_runs(lines, min_words, False).unionByName(_runs(lines, min_words, True)), "line-runs")
     place = F.struct("doc_id", "first", "last")
     intervals = runs.groupBy("name", "words").agg(F.min(place).alias("original"), F.max(place).alias("final")).where("original != final").drop("final")
