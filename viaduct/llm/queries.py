@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viaduct.llm import bpe, jaccard_join, line_runs, mixing, nearest, personal_data, records, toxicity, url_templates
+from viaduct.llm import bpe, jaccard_join, line_runs, mixing, nearest, personal_data, records, toxicity, url_templates, whitening
 
 #: Host and path rules for crawled pages; where none fits, the learned templates decide.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -74,10 +74,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text("fixed"), 256).alias("base_sha256"), personal_data.spans_text("spans").alias("spans"))
 
 
+def _in_steps(vector: str, steps: int) -> Column:
+    """The entries times ``steps``, rounded down; NULL unless all of them are finite numbers."""
+    finite = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * steps)))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding, in steps of 1/64 and moved far from zero, along its 32 strongest components, each of variance one."""
+    shifted = F.transform(_in_steps("embedding", 64), lambda x: x + 1_000_000)
+    return whitening.whiten(table(spark, folder, "embeddings").select("vec_id", shifted.alias("vector")), components=32)
+
+
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others, in steps of 1/1024."""
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)))
+    steps = _in_steps("embedding", 1024)
     vectors = table(spark, folder, "embeddings").select("vec_id", steps.alias("vector"))
     return nearest.top_k_products(vectors, F.col("vec_id") % 100 == 0, k=10)
 
