@@ -118,12 +118,12 @@ def similar_documents(docs: DataFrame, num: int = 9, den: int = 10, words: int =
     @F.arrow_udf("struct<n:int,node:bigint>")
     def describe(texts: pa.Array) -> pa.Array:
         sets = [np.unique(hasher(t.as_py())) for t in texts]
-        return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int32()), pa.array([_node(s) for s in sets], pa.int64())], ["n", "node"])
+        return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int32()), pa.array([set_number(s) for s in sets], pa.int64())], ["n", "node"])
 
     @F.arrow_udf("struct<node:bigint,elements:array<bigint>>")
     def sample(texts: pa.Array) -> pa.Array:
         sets = [np.unique(hasher(t.as_py())) for t in texts]
-        nodes = pa.array([_node(s) for s in sets], pa.int64())
+        nodes = pa.array([set_number(s) for s in sets], pa.int64())
         return pa.StructArray.from_arrays([nodes, _lists([s[: np.searchsorted(s, counted)].view(np.int64) for s in sets])], ["node", "elements"])
 
     @F.arrow_udf("array<bigint>")
@@ -143,7 +143,11 @@ def similar_documents(docs: DataFrame, num: int = 9, den: int = 10, words: int =
     keys = stored(texts.select("node", F.explode(keys_of("text")).alias("key")), "set-keys")
     meeting = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("key", "first")
     clusters = stored(components(keys.join(meeting, "key").select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "cluster"), "clusters")
-    links = _links_within(clusters, chosen, source, hasher, num, den)
+    return named_classes(scanned, exact_links(clusters, chosen, source, hasher, num, den))
+
+
+def named_classes(scanned: DataFrame, links: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id for the rows of ``scanned`` (doc_id, n and node), whose nodes ``links`` (a, b) join."""
     found = components(links)
     classes = scanned.select("doc_id", "n", "node").join(found, "node", "left").withColumn("class", F.coalesce("component", "node"))
     # Equal sets are one class; the smallest id among all of them names it.
@@ -152,7 +156,7 @@ def similar_documents(docs: DataFrame, num: int = 9, den: int = 10, words: int =
     return named.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("name")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _node(elements: np.ndarray) -> int:
+def set_number(elements: np.ndarray) -> int:
     """One number for a whole set: equal for equal sets only, up to chance in 2**64."""
     if not len(elements):
         return 0
@@ -161,7 +165,7 @@ def _node(elements: np.ndarray) -> int:
     return int((mixed ^ (mixed >> np.uint64(29))).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _links_within(clusters: DataFrame, chosen: DataFrame, source: DataFrame, hasher: ShingleHasher, num: int, den: int) -> DataFrame:
+def exact_links(clusters: DataFrame, chosen: DataFrame, source: DataFrame, hasher: ShingleHasher, num: int, den: int) -> DataFrame:
     """Compares the sets of each cluster, read again from the one document that stands for each."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viaduct.llm import bpe, jaccard_join, line_runs, mixing, nearest, personal_data, records, toxicity, url_templates, whitening
+from viaduct.llm import bpe, hyper_minhash, jaccard_join, line_runs, mixing, nearest, personal_data, records, toxicity, url_templates, whitening
 
 #: Host and path rules for crawled pages; where none fits, the learned templates decide.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -96,3 +96,8 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates: linked when nine tenths of their three-word shingles agree."""
     return jaccard_join.similar_documents(table(spark, folder, "documents"), num=9, den=10, words=3)
+
+
+def sketched_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates, found by sketches: linked when four fifths of their word pairs agree."""
+    return hyper_minhash.near_duplicates(table(spark, folder, "documents"), num=4, den=5, words=2)
