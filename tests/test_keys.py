@@ -38,11 +38,11 @@ def test_salted_join_equals_plain_join(spark):
     parent = spark.createDataFrame([("h", "P"), ("a", "A"), ("a", "A2"), ("z", "Z")], "k string, p string")
     for how in ("inner", "left"):
         plain = Counter(tuple(r) for r in child.join(parent, "k", how).collect())
-        salted = Counter(tuple(r) for r in salted_join(child, parent, "k", how, hot_rows=5, salts=4).collect())
+        salted = Counter(tuple(r) for r in salted_join(child, parent, "k", how, hot_rows=5).collect())
         assert salted == plain
-    flags = Counter(tuple(r) for r in has_parent_flag(child, parent.select("k").distinct(), "k", hot_rows=5, salts=4).collect())
+    flags = Counter(tuple(r) for r in has_parent_flag(child, parent.select("k").distinct(), "k", hot_rows=5).collect())
     assert flags[("x", 3, False)] == 1 and flags[(None, 2, False)] == 1 and flags[("h", 0, True)] == 2
-    pc = join_parent_child(parent, child, "k", hot_rows=5, salts=3)
+    pc = join_parent_child(parent, child, "k", hot_rows=5)
     assert pc.columns == ["k", "p", "v"] and pc.count() == 13 + 2
 
 

@@ -156,8 +156,8 @@ def reason_names(spec: TableSpec, extra: Sequence[str] = ()) -> list[str]:
     return names + list(extra)
 
 
-def silver_from_classified(classified: DataFrame, spec: TableSpec) -> DataFrame:
-    """Silver table columns, in spec order, from a ``classify`` result."""
+def silver_from_classified(classified: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, then the silver table's, in spec order, from a ``classify`` result."""
     names = silver_names(spec)
     cols = []
     if spec.id_column:
@@ -167,7 +167,7 @@ def silver_from_classified(classified: DataFrame, spec: TableSpec) -> DataFrame:
             cols.append(F.lit(None).cast("int").alias(spec.id_column))
     copied = _copied(spec)
     cols += [F.col(n if n in copied else SILVER_PREFIX + n).alias(n) for n in names]
-    return classified.select(*cols)
+    return classified.select(*keep, *cols)
 
 
 def _copied(spec: TableSpec) -> set[str]:

@@ -2,8 +2,8 @@
 
 Parquet tables cannot enforce keys or checks, so each constraint is a query:
 primary and composite keys aggregate by key (map-side combine, hot keys
-collapse before the shuffle), foreign keys are anti-joins against the distinct
-parent keys, and column checks are counting aggregates in a single scan.
+collapse before the shuffle), and column checks are counting aggregates in a
+single scan. Foreign keys are joins: see ``joins.count_orphans``.
 """
 
 from __future__ import annotations
@@ -31,17 +31,6 @@ def unique_violations(df: DataFrame, columns: Sequence[str], copies: str = "copi
     return counts.where(F.col(copies) > 1)
 
 
-def duplicated_keys(df: DataFrame, key: str) -> DataFrame:
-    """Distinct non-NULL key values that occur on more than one row."""
-    return key_violations(df, key).where(F.col(key).isNotNull()).select(key)
-
-
-def foreign_key_violations(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent key."""
-    keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    return child.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
-
-
 def count_violations(df: DataFrame, table: str, checks: Sequence[tuple[str, Column]], extra: dict | None = None) -> DataFrame:
     """One row per (column_name, predicate): table_name, column_name, violations."""
     names = [name for name, _ in checks]

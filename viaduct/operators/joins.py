@@ -1,58 +1,54 @@
-"""Parent/child joins on a single key.
+"""Parent/child joins on one or more key columns.
 
 Keys compare byte for byte. A child key may be extremely hot (one parent owning
 a large share of all children). ``salted_join`` handles that explicitly: one
-aggregate over the child's key column finds the hot keys (at most ``max_hot``
-of them, so the list that is broadcast has a proven bound), hot child rows get
-a salt from their content, the matching parent rows are replicated once per
-salt, and the shuffle join runs on (key, salt), spreading a hot key over
-``salts`` tasks. Cold keys keep salt 0 and join as usual. On top of that, AQE
-still splits any partition that turns out skewed at run time.
+aggregate over the child's key columns finds every key with at least
+``hot_rows`` rows. There is at most one such key per ``hot_rows`` child rows, so
+their list is small enough to broadcast. Hot child rows get a salt from their
+content, one salt per ``hot_rows`` rows of their key, the matching parent rows
+are replicated once per salt, and the shuffle join runs on (key, salt). Cold
+keys keep salt 0 and join as usual. On top of that, AQE still splits any
+partition that turns out skewed at run time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 1_000_000
-MAX_HOT = 1000
-SALTS = 64
-_SALT, _HOT = "_salt", "_hot"
+_SALT, _SALTS = "_salt", "_salts"
+
 
+def _names(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
-def hot_keys(child: DataFrame, key: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
-    """Up to ``max_hot`` keys carried by at least ``hot_rows`` child rows (partial counts map-side)."""
-    counts = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= hot_rows).orderBy(F.col("_n").desc(), F.col(key)).limit(max_hot).select(key)
 
+def hot_keys(child: DataFrame, key: str | Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys carried by at least ``hot_rows`` child rows, and how many salts spread them (partial counts map-side)."""
+    keys = _names(key)
+    counts = child.select(*keys).dropna().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= hot_rows).select(*keys, F.ceil(F.col("_n") / hot_rows).cast("int").alias(_SALTS))
 
-def salted_join(
-    child: DataFrame,
-    parent: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    hot_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT,
-    salts: int = SALTS,
-) -> DataFrame:
-    """``child.join(parent, key, how)`` for ``how`` in inner/left, with hot keys salted.
+
+def salted_join(child: DataFrame, parent: DataFrame, key: str | Sequence[str], how: str = "inner", *, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``child.join(parent, key, how)`` for ``how`` in inner/left/left_anti, with hot keys salted.
 
     Result rows and multiplicities equal the plain join; only the work layout
-    changes. The salt of a hot child row is a hash of its content, so reruns
-    place rows identically.
+    changes. The salt of a hot child row is a hash of its content, so a task that
+    runs again places its rows as before.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
-    hot = F.broadcast(hot_keys(child, key, hot_rows, max_hot).withColumn(_HOT, F.lit(True)))
-    salted_child = child.join(hot, key, "left").withColumn(
-        _SALT, F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(salts))).otherwise(F.lit(0))
-    ).drop(_HOT)
-    replicated_parent = parent.join(hot, key, "left").withColumn(
-        _SALT, F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-    ).drop(_HOT)
-    return salted_child.join(replicated_parent, [key, _SALT], how).drop(_SALT)
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"salted_join supports inner, left and left_anti joins, not {how!r}")
+    keys = _names(key)
+    hot = F.broadcast(hot_keys(child, keys, hot_rows))
+    content = F.xxhash64(*[F.col(c) for c in child.columns])
+    salts = F.coalesce(F.col(_SALTS), F.lit(1))
+    salted_child = child.withColumn(_SALT, content).join(hot, keys, "left").withColumn(_SALT, F.pmod(_SALT, salts)).drop(_SALTS)
+    replicated_parent = parent.join(hot, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1).cast("array<bigint>"))).drop(_SALTS)
+    return salted_child.join(replicated_parent, [*keys, _SALT], how).drop(_SALT)
 
 
 def join_parent_child(parent: DataFrame, child: DataFrame, key: str, **salting) -> DataFrame:
@@ -61,19 +57,31 @@ def join_parent_child(parent: DataFrame, child: DataFrame, key: str, **salting)
     return joined.select(key, *[c for c in parent.columns if c != key], *[c for c in child.columns if c != key])
 
 
-def orphans(child: DataFrame, parent: DataFrame, key: str, null_is_orphan: bool = True) -> DataFrame:
+def _parent_keys(parent: DataFrame, key: str) -> DataFrame:
+    return parent.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def orphans(child: DataFrame, parent: DataFrame, key: str, null_is_orphan: bool = True, **salting) -> DataFrame:
     """Child rows whose key matches no parent key; NULL keys count as unmatched by default."""
-    keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    unmatched = child.join(keys, key, "left_anti")
+    unmatched = salted_join(child, _parent_keys(parent, key), key, "left_anti", **salting).select(*child.columns)
     return unmatched if null_is_orphan else unmatched.where(F.col(key).isNotNull())
 
 
-def has_parent_flag(child: DataFrame, parent_keys: DataFrame, key: str, flag: str = "_has_parent", **salting) -> DataFrame:
+def count_orphans(child: DataFrame, parent: DataFrame, key: str, null_is_orphan: bool = True) -> DataFrame:
+    """One row with ``rows``, the number of orphans. Children are counted per key first, so a hot key is one row in the join."""
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    unmatched = per_key.join(_parent_keys(parent, key), key, "left_anti")
+    if not null_is_orphan:
+        unmatched = unmatched.where(F.col(key).isNotNull())
+    return unmatched.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"))
+
+
+def has_parent_flag(child: DataFrame, parent_keys: DataFrame, key: str | Sequence[str], flag: str = "_has_parent", **salting) -> DataFrame:
     """Child rows plus a boolean ``flag``: true when the key occurs among ``parent_keys``.
 
     ``parent_keys`` must hold each key at most once; it keeps child rows
     un-multiplied through a left outer join (salted for hot keys).
     """
-    marked = parent_keys.select(key).withColumn(flag, F.lit(True))
+    marked = parent_keys.select(*_names(key)).withColumn(flag, F.lit(True))
     joined = salted_join(child, marked, key, "left", **salting)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

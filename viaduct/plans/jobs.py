@@ -11,7 +11,7 @@ cannot mix its rows in.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -109,14 +109,16 @@ def silver_tables(warehouse: Warehouse) -> Silver:
 
 # Transform ---------------------------------------------------------------------
 
-def _staged_quarantine(raw: RawTables, scratch: Scratch) -> Quarantine:
-    trips = scratch.stage(classify_trips(raw.trips), "trips")
-    lazy = quarantine(raw, trips=trips)
+def staged_quarantine(raw: RawTables, scratch: Scratch, within: Sequence[str] = ()) -> Quarantine:
+    """The quarantine of the raw tables, each classified once and kept in ``scratch``."""
+    trips = scratch.stage(classify_trips(raw.trips, within), "trips")
+    lazy = quarantine(raw, trips=trips, within=within)
     return Quarantine(
         trips=trips,
         tickets=scratch.stage(lazy.tickets, "tickets"),
         payments=scratch.stage(lazy.payments, "payments"),
         legs=scratch.stage(lazy.legs, "legs"),
+        within=lazy.within,
     )
 
 
@@ -125,7 +127,7 @@ COUNTS_SCHEMA = "table_name string, reason string, rows bigint"
 
 def _quarantined(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> tuple[Silver, list[tuple[str, str, int]]]:
     with Scratch(spark, "quarantine") as scratch:
-        staged = _staged_quarantine(raw, scratch)
+        staged = staged_quarantine(raw, scratch)
         counts = [tuple(r) for r in staged.counts().collect()]  # a few rows per table
         versions = [(spec.silver_name, warehouse.write_version(staged.accepted(spec), spec.silver_name)) for spec in ALL]
         rejects = warehouse.write_version(staged.rejected_all(), REJECTS_TABLE)
@@ -150,7 +152,7 @@ def silver_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) ->
     reasons, leaving every silver table as it was. Returns table_name, rows.
     """
     with Scratch(spark, "refresh") as scratch:
-        staged = _staged_quarantine(raw, scratch)
+        staged = staged_quarantine(raw, scratch)
         counts = [tuple(r) for r in staged.counts().collect()]
         by_table: dict[str, dict[str, int]] = {}
         for table, reason, n in counts:
@@ -210,7 +212,7 @@ def materialized_quarantine(spark: SparkSession, folder: str) -> Transformed:
         done = f"{target}/{uuid.uuid4().hex}"
         try:
             with Scratch(spark, "silver") as scratch:
-                staged = _staged_quarantine(raw, scratch)
+                staged = staged_quarantine(raw, scratch)
                 for spec in ALL:
                     staged.accepted(spec).write.parquet(f"{done}/{spec.silver_name}")
                 staged.rejected_all().write.parquet(f"{done}/{REJECTS_TABLE}")

@@ -19,7 +19,8 @@ folders created by the running job are removed again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _text(value: str) -> str:
+    """``value`` as an SQL string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -170,6 +176,32 @@ class Warehouse:
         """Replaces the table's content (and schema) with ``df``; returns the stored rows."""
         return self.switch(table, self.write_version(df, table, partition_by))
 
+    def replace_partitions(self, df: DataFrame, table: str, column: str, values: Iterable[str]) -> None:
+        """Replaces the partitions with these values of a text ``column``, and no others, by ``df``'s rows, which lie in them.
+
+        Creates the table if it doesn't exist. A partition that ``df`` has no rows for is dropped.
+        """
+        name = self.name(table)
+        if not self.exists(table):
+            fields = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+            self.spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet PARTITIONED BY ({_quote(column)}) LOCATION '{self.path(table)}/partitions'")
+        path = self.write_version(df.hint("rebalance", column), table, [column])  # few files per partition, large ones split
+        found, fs = _hadoop_path(self.spark, f"{path}/{column}=*")
+        folders = {unquote(f.getPath().getName().split("=", 1)[1]): f.getPath().toString() for f in fs.globStatus(found) or []}
+        known = {unquote(r["partition"].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+        def alter(action: str, changed: Iterable[str], located: bool) -> None:
+            parts = [f"PARTITION ({_quote(column)} = {_text(v)})" + (f" LOCATION {_text(folders[v])}" if located else "") for v in sorted(changed)]
+            if parts:
+                self.spark.sql(f"ALTER TABLE {name} {action} {(' ' if located else ', ').join(parts)}")
+
+        alter("ADD IF NOT EXISTS", folders.keys() - known, True)
+        for value in folders.keys() & known:
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({_quote(column)} = {_text(value)}) SET LOCATION {_text(folders[value])}")
+        alter("DROP IF EXISTS", (set(values) & known) - folders.keys(), False)
+        self.spark.catalog.refreshTable(name)
+        self._written(table)
+
     def append(self, df: DataFrame, table: str) -> None:
         """Adds ``df``'s rows; an empty ``df`` leaves the table unchanged."""
         if self.exists(table):

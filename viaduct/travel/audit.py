@@ -25,6 +25,7 @@ from viaduct.functions import (
 )
 from viaduct.operators.audit import Rule, count_rules, surplus_over_distinct
 from viaduct.operators.grouping import exact_aggregate, folded_aggregate, ranked, rows
+from viaduct.operators.joins import count_orphans
 from viaduct.travel.model import ALL, CHILDREN, LEGS, PAYMENTS, REDACTION_MARKER, REDACTION_TERMS, TICKETS, TRIPS
 
 # Byte limits of the raw length rules (UTF-8 bytes).
@@ -143,12 +144,9 @@ def audit_reconcile(raw, silver) -> DataFrame:
 
 def audit_orphans(silver) -> DataFrame:
     """Silver child rows whose trip_id is NULL or matches no silver trip: table_name, n, alert."""
-    trip_ids = silver.trips.select("trip_id").where(F.col("trip_id").isNotNull()).distinct()
     out = None
     for spec in CHILDREN:
-        child = getattr(silver, spec.entity).select("trip_id")
-        unmatched = child.join(trip_ids, "trip_id", "left_anti")
-        part = _count(unmatched).select(
+        part = count_orphans(getattr(silver, spec.entity), silver.trips, "trip_id").select(
             F.lit(spec.silver_name).alias("table_name"), F.col("rows").alias("n"), (F.col("rows") > 0).alias("alert")
         )
         out = part if out is None else out.unionByName(part)
@@ -250,8 +248,7 @@ def audit_report(spark, raw_of: Callable[[str], DataFrame], silver_of: Callable[
         add("reconcile", spec.silver_name, spec.entity, diff, None if broken else diff != 0, broken)
     for spec in CHILDREN:
         try:
-            ids = silver_of("trips").select("trip_id").where(F.col("trip_id").isNotNull()).distinct()
-            n = _count(silver_of(spec.entity).select("trip_id").join(ids, "trip_id", "left_anti")).collect()[0]["rows"]
+            n = count_orphans(silver_of(spec.entity), silver_of("trips"), "trip_id").first()["rows"]
             add("orphans", spec.silver_name, spec.silver_name, n, n > 0)
         except Exception as e:
             add("orphans", spec.silver_name, spec.silver_name, None, None, _error(e))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from viaduct.functions import char_length, parse_dayfirst_date, parse_int, parse_locale_decimal
 from viaduct.operators.conform import silver_frame
-from viaduct.operators.constraints import count_violations, foreign_key_violations, key_violations, unique_violations
+from viaduct.operators.constraints import count_violations, key_violations, unique_violations
+from viaduct.operators.joins import count_orphans
 from viaduct.spec import DATE, DECIMAL, INT
 from viaduct.travel.model import ALL, CHILDREN, LEGS, PAYMENTS, TICKETS, TRIPS
 
@@ -59,10 +60,8 @@ def check_foreign_key(raw) -> DataFrame:
     """Child rows whose non-NULL trip_id matches no raw trip: table_name, violations."""
     out = None
     for spec in CHILDREN:
-        bad = foreign_key_violations(raw.of(spec).select("trip_id"), raw.trips.select("trip_id"), "trip_id")
-        part = bad.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-            F.lit(spec.raw_name).alias("table_name"), "violations"
-        )
+        bad = count_orphans(raw.of(spec), raw.trips, "trip_id", null_is_orphan=False)
+        part = bad.select(F.lit(spec.raw_name).alias("table_name"), F.col("rows").alias("violations"))
         out = part if out is None else out.unionByName(part)
     return out
 

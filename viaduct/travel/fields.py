@@ -188,8 +188,10 @@ def mean_days_by_transport(raw_legs: DataFrame) -> DataFrame:
 
 def last_city_per_trip(raw_legs: DataFrame) -> DataFrame:
     """Per trip, the greatest to_city ignoring case and accents (ties by code point)."""
+    # A hash aggregate leaves few cities per trip for the maximum, which has to sort.
+    cities = raw_legs.select("trip_id", "to_city").distinct()
     best = F.max(F.when(F.col("to_city").isNotNull(), F.struct(fold("to_city").alias("k"), F.col("to_city").alias("v"))))
-    return raw_legs.groupBy("trip_id").agg(best["v"].alias("last_city"))
+    return cities.groupBy("trip_id").agg(best["v"].alias("last_city"))
 
 
 def requesters_ranked(raw_trips: DataFrame) -> DataFrame:

@@ -147,6 +147,8 @@ SPECS = {"trips": TRIPS, "tickets": TICKETS, "payments": PAYMENTS, "legs": LEGS}
 CHILDREN = (TICKETS, PAYMENTS, LEGS)
 ALL = (TRIPS, TICKETS, PAYMENTS, LEGS)
 
+# Status of a trip that took place.
+COMPLETED = "Realizada"
 # Redaction marker the export writes in place of a confidential traveler name.
 REDACTION_MARKER = "Informações protegidas por sigilo"
 # Substrings that identify redacted traveler names in any wording.

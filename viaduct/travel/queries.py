@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from viaduct.travel import audit, checks, fields, insights, rankings
+from viaduct.travel import archives, audit, checks, fields, insights, rankings
 from viaduct.travel.model import ALL, LEGS, PAYMENTS, TICKETS, TRIPS
 from viaduct.travel.silver import RawTables, Silver, number_tickets, project, quarantine, read_raw_parquet
 
@@ -328,6 +328,26 @@ def approx_distinct_destinations_by_agency(spark, folder):
     return insights.approx_distinct_destinations_by_agency(s.trips, s.legs)
 
 
+# Archives of earlier years: ``past_trips.parquet`` and so on ---------------------
+
+def archive_merge(spark, folder):
+    """Merges all archives into one set of silver tables, of which each trip's newest export counts; one row per trip."""
+    from viaduct.plans import history
+
+    wh = _warehouse(spark)
+    for table in (*history.TABLES.values(), history.REJECTS_TABLE):
+        wh.drop(table)
+    return archives.trip_overview(history.merge_archives(spark, archives.read_archives(spark, folder), wh))
+
+
+def trip_revisions(spark, folder):
+    return archives.trip_revisions(archives.read_archives(spark, folder).trips)
+
+
+def overlapping_trips(spark, folder):
+    return archives.overlapping_trips(archives.merged_trips(archives.read_archives(spark, folder).trips))
+
+
 # Jobs that write catalog tables --------------------------------------------------
 # These run against the session's warehouse database ``travel``.
 

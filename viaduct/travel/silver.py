@@ -9,6 +9,7 @@ fields and reasons.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from viaduct.operators.conform import (
     silver_from_classified,
     silver_names,
 )
-from viaduct.operators.constraints import duplicated_keys
+from viaduct.operators.constraints import unique_violations
 from viaduct.operators.joins import has_parent_flag
 from viaduct.operators.keys import number_rows
 from viaduct.spec import TableSpec
@@ -116,24 +117,28 @@ def reasons_of(spec: TableSpec) -> list[str]:
     return reason_names(spec, extra)
 
 
-def classify_trips(raw_trips: DataFrame) -> DataFrame:
-    """Raw trips with silver columns and reasons; ``key`` marks every copy of a repeated id."""
-    dup = duplicated_keys(raw_trips, "trip_id").withColumn("_dup", F.lit(True))
-    marked = raw_trips.join(dup, "trip_id", "left")
+def classify_trips(raw_trips: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Raw trips with silver columns and reasons; ``key`` marks every copy of a repeated id.
+
+    Columns named by ``within`` tell exports apart that are judged each on its own.
+    """
+    keys = [*within, "trip_id"]
+    dup = unique_violations(raw_trips, keys).select(*keys, F.lit(True).alias("_dup"))
+    marked = raw_trips.join(dup, keys, "left")
     key_broken = F.col("trip_id").isNull() | F.col("_dup").isNotNull()
     return classify(marked, TRIPS, trip_derived, [("key", key_broken)]).drop("_dup")
 
 
-def accepted_trip_ids(classified_trips: DataFrame) -> DataFrame:
-    """Ids of accepted trips; unique, since the key check rejects every repeated id."""
-    return classified_trips.where(F.size(REASONS) == 0).select("trip_id")
+def accepted_trip_ids(classified_trips: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Ids of accepted trips; unique in each export, since the key check rejects every repeated id."""
+    return classified_trips.where(F.size(REASONS) == 0).select(*within, "trip_id")
 
 
-def classify_child(raw_child: DataFrame, spec: TableSpec, parent_ids: DataFrame) -> DataFrame:
-    """Raw child rows with silver columns and reasons, ``parent`` checked against ``parent_ids``."""
+def classify_child(raw_child: DataFrame, spec: TableSpec, parent_ids: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Raw child rows with silver columns and reasons, ``parent`` checked against ``parent_ids`` of the same export."""
     if spec.id_generated:
         raw_child = number_tickets(raw_child)
-    flagged = has_parent_flag(raw_child, parent_ids, "trip_id")
+    flagged = has_parent_flag(raw_child, parent_ids, [*within, "trip_id"])
     orphan = F.col("trip_id").isNotNull() & ~F.col("_has_parent")
     return classify(flagged, spec, None, [("parent", orphan)]).drop("_has_parent")
 
@@ -146,19 +151,20 @@ class Quarantine:
     tickets: DataFrame
     payments: DataFrame
     legs: DataFrame
+    within: tuple[str, ...] = ()
 
     def classified(self, spec: TableSpec) -> DataFrame:
         return getattr(self, spec.entity)
 
     def accepted(self, spec: TableSpec) -> DataFrame:
         rows = self.classified(spec).where(F.size(REASONS) == 0)
-        return silver_from_classified(rows, spec)
+        return silver_from_classified(rows, spec, keep=self.within)
 
     def rejected(self, spec: TableSpec) -> DataFrame:
-        """Rejected rows: table_name, reasons, and every raw field by name."""
+        """Rejected rows: columns of ``within``, table_name, reasons, and every raw field by name."""
         rows = self.classified(spec).where(F.size(REASONS) > 0)
         fields = F.create_map(*[x for c in spec.raw_columns for x in (F.lit(c), F.col(c))])
-        return rows.select(F.lit(spec.raw_name).alias("table_name"), F.col(REASONS), fields.alias("fields"))
+        return rows.select(*self.within, F.lit(spec.raw_name).alias("table_name"), F.col(REASONS), fields.alias("fields"))
 
     def rejected_all(self) -> DataFrame:
         out = self.rejected(TRIPS)
@@ -185,19 +191,22 @@ class Quarantine:
         return out
 
 
-def quarantine(raw: RawTables, trips: DataFrame | None = None) -> Quarantine:
+def quarantine(raw: RawTables, trips: DataFrame | None = None, within: Sequence[str] = ()) -> Quarantine:
     """Classify all four raw tables; children are checked against accepted trips.
 
+    Exports that differ in the columns of ``within`` are judged each on its own, in one pass.
+
     ``trips`` may pass an already classified (e.g. staged) trips frame so the
     children's parent check reads it instead of recomputing it.
     """
-    classified_trips = trips if trips is not None else classify_trips(raw.trips)
-    ids = accepted_trip_ids(classified_trips)
+    classified_trips = trips if trips is not None else classify_trips(raw.trips, within)
+    ids = accepted_trip_ids(classified_trips, within)
     return Quarantine(
         trips=classified_trips,
-        tickets=classify_child(raw.tickets, TICKETS, ids),
-        payments=classify_child(raw.payments, PAYMENTS, ids),
-        legs=classify_child(raw.legs, LEGS, ids),
+        tickets=classify_child(raw.tickets, TICKETS, ids, within),
+        payments=classify_child(raw.payments, PAYMENTS, ids, within),
+        legs=classify_child(raw.legs, LEGS, ids, within),
+        within=tuple(within),
     )
 
 
