@@ -5,11 +5,13 @@ shingles by its leading zeros and the ten bits after the first one: two bytes in
 registers in a row form a band. Sets that agree in a band are candidates: two sets of similarity 0.8
 miss each other in all 48 bands once in 180 million times.
 
-Candidates are not paired with each other but with the first and the last member of their band, so a band
-that a third of all documents share costs no more than its size. The part of registers in which such a pair
-agrees, less what short registers agree in by chance, estimates its similarity. Pairs far below the wanted
-similarity met by accident and are dropped; the others hold clusters together, within which all sets
-are compared exactly. A link is lost only if unlike sets lead every band that its two sets share.
+Candidates are not paired with each other but with the first member of their band. Each set is first paired with
+the first of all these leaders. Where that has brought a band's members together, the band needs no pairs of its
+own, so a large group of copies has little more than one pair per set, however many bands it shares. The part of
+registers in which a pair agrees, less what short registers agree in by chance, estimates its
+similarity. Pairs far below the wanted similarity met by accident and are dropped; the others hold clusters
+together, within which all sets are compared exactly. A link is lost only if unlike sets lead every band that its
+two sets share.
 
 Words are lower-cased (A to Z) runs without ASCII white space. A text with fewer words than a shingle has
 one shingle of all its words. Defined results: NULL, empty and wordless texts have no shingles and are
@@ -92,6 +94,17 @@ def _related(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.where(similarity("sketch_a", "sketch_b", "n_a", "n_b") >= RELATED).select("a", "b")
 
 
+def _related_candidates(bands: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similar pairs that hold together what shares a band; ``bands`` has a row (key, node, leader) for each member of each."""
+    first = bands.groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("b")).where("a != b")
+    joined = stored(_related(first, sets), "first-candidates")
+    grouped = bands.join(joined.withColumnRenamed("a", "node"), "node", "left").withColumn("group", F.coalesce("b", "node")).drop("b")
+    leading = grouped.where("node = leader").select("key", F.col("group").alias("leading"))
+    apart = grouped.join(leading, "key").where(F.col("group") != F.col("leading"))
+    others = apart.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    return joined.unionByName(_related(others, sets))
+
+
 def near_duplicates(docs: DataFrame, num: int = 4, den: int = 5, words: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest id that links of similarity ``num / den`` lead to) and kept, for every document.
 
@@ -114,9 +127,9 @@ def near_duplicates(docs: DataFrame, num: int = 4, den: int = 5, words: int = 5,
     scanned = stored(source.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*"), "sketches")
     sets = stored(scanned.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sketched-sets")
     banded = sets.select("node", F.explode(keys_of("sketch")).alias("key"))
-    leaders = banded.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    led = banded.join(leaders, "key").select(F.col("node").alias("a"), F.explode(F.array("first", "last")).alias("b"))
-    candidates = led.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    clusters = stored(components(_related(candidates, sets)).withColumnRenamed("component", "cluster"), "clusters")
+    shared = banded.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1").drop("members")
+    bands = stored(banded.join(shared, "key"), "shared-bands")
+    related = _related_candidates(bands, sets)
+    clusters = stored(components(related).withColumnRenamed("component", "cluster"), "clusters")
     links = exact_links(clusters, sets.select("node", "n", "doc_id"), source, hasher, num, den)
     return named_classes(scanned.select("doc_id", "n", "node"), links).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
