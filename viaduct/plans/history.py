@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from viaduct.operators.joins import salted_join
 from viaduct.plans.jobs import staged_quarantine
-from viaduct.sources.catalog import Scratch, Warehouse
-from viaduct.travel.archives import MONTH, newest_exports
+from viaduct.sources.catalog import Scratch, Warehouse, staged_table
+from viaduct.travel.archives import MONTH, judge, newest_exports
 from viaduct.travel.model import ALL, CHILDREN, TICKETS, TRIPS
-from viaduct.travel.silver import RawTables, Silver
+from viaduct.travel.silver import RawTables, Silver, classify_trips
 
 TABLES = {spec: spec.silver_name.replace("silver_", "merged_") for spec in ALL}
 REJECTS_TABLE = "merged_rejects"
@@ -32,6 +32,13 @@ def _months(df: DataFrame) -> set[str]:
     return {r[MONTH] for r in df.select(MONTH).distinct().collect()}
 
 
+def kept_silver(archives: RawTables) -> Silver:
+    """The rows that each archive's own quarantine accepts, with ``export_month``, written once for all who read them."""
+    trips = staged_table(classify_trips(archives.trips, [MONTH]), "archive-trips")
+    judged = judge(archives, trips)
+    return Silver(*(staged_table(judged.accepted(spec), f"archive-{spec.entity}") for spec in ALL))
+
+
 def merge_archives(spark: SparkSession, archives: RawTables, warehouse: Warehouse) -> Silver:
     """Adds archives (raw tables with ``export_month``) to the merged tables, which need not exist yet; returns these.
 

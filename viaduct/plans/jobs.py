@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -241,6 +242,15 @@ def publish_transformed(spark: SparkSession, done: Transformed, warehouse: Wareh
     return done.counts
 
 
+def rejects_by_reason(warehouse: Warehouse) -> DataFrame:
+    """The quarantined rows, each once per reason: table_name, reason and fields, the raw values in their table's column order."""
+    fields = F.col("fields")
+    in_order = reduce(
+        lambda other, spec: F.when(F.col("table_name") == spec.raw_name, F.array(*[fields[c] for c in spec.raw_columns])).otherwise(other), ALL, F.lit(None)
+    )
+    return warehouse.table(REJECTS_TABLE).select("table_name", F.explode("reasons").alias("reason"), in_order.alias("fields"))
+
+
 # Analyse -----------------------------------------------------------------------
 
 def gold_publish(spark: SparkSession, silver: Silver, warehouse: Warehouse) -> DataFrame:

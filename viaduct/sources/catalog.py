@@ -107,6 +107,13 @@ class Scratch:
         return self.spark.read.parquet(target)
 
 
+def staged_table(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written under the shared checkpoint dir and read back: lineage ends there. The files stay for readers of the result."""
+    path = f"{shared_dir(df.sparkSession).rstrip('/')}/viaduct-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """Tables of one catalog database stored as external Parquet tables."""
 

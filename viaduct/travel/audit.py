@@ -153,18 +153,22 @@ def audit_orphans(silver) -> DataFrame:
     return out
 
 
-def profile_status(silver_trips: DataFrame, k: int = 5) -> DataFrame:
+#: How many of the most frequent values each profile lists.
+PROFILE_ROWS = {"profile_status": 5, "profile_redactions": 10, "profile_bad_dates": 5}
+
+
+def profile_status(silver_trips: DataFrame, k: int = PROFILE_ROWS["profile_status"]) -> DataFrame:
     g = folded_aggregate(silver_trips, ["status"], [rows("n")])
     return ranked(g, [F.col("n").desc(), F.col("status").asc_nulls_last()], k)
 
 
-def profile_redactions(silver_trips: DataFrame, k: int = 10) -> DataFrame:
+def profile_redactions(silver_trips: DataFrame, k: int = PROFILE_ROWS["profile_redactions"]) -> DataFrame:
     redacted = silver_trips.where(contains_any("traveler", REDACTION_TERMS))
     g = folded_aggregate(redacted, ["traveler"], [rows("n")])
     return ranked(g, [F.col("n").desc(), F.col("traveler").asc_nulls_last()], k)
 
 
-def profile_bad_dates(raw_trips: DataFrame, k: int = 5) -> DataFrame:
+def profile_bad_dates(raw_trips: DataFrame, k: int = PROFILE_ROWS["profile_bad_dates"]) -> DataFrame:
     bad = raw_trips.where(has_bad_shape("start_date") | has_bad_shape("end_date"))
     g = exact_aggregate(bad, ["start_date", "end_date"], [rows("n")])
     return ranked(g, [F.col("n").desc(), F.col("start_date").asc_nulls_last(), F.col("end_date").asc_nulls_last()], k)

@@ -12,8 +12,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from viaduct.travel import archives, audit, checks, fields, insights, rankings
+from viaduct.travel import anomalies, archives, audit, checks, fields, forecast, fraud, insights, rankings, routes, segments, trace, trend
 from viaduct.travel.model import ALL, LEGS, PAYMENTS, TICKETS, TRIPS
 from viaduct.travel.silver import RawTables, Silver, number_tickets, project, quarantine, read_raw_parquet
 
@@ -348,6 +349,43 @@ def overlapping_trips(spark, folder):
     return archives.overlapping_trips(archives.merged_trips(archives.read_archives(spark, folder).trips))
 
 
+def annual_budget_forecast(spark, folder):
+    """Forecasts each agency's spending in the year after the last complete one of the archives, and tests itself on that one."""
+    past = archives.read_archives(spark, folder).trips
+    first, last = past.agg(F.min("export_month"), F.max("export_month")).first()
+    if first is None:
+        return forecast.no_forecast(spark)
+    last_year = int(last[:4]) - (last[5:] < "12")
+    return forecast.annual_budget_forecast(archives.merged_trips(past), int(first[:4]) + (first[5:] > "01"), last_year)
+
+
+def route_distance_costs(spark, folder):
+    s = _silver(spark, folder)
+    return routes.route_distance_costs(s.trips, s.legs, spark.read.parquet(f"{folder}/places.parquet"))
+
+
+def cost_anomaly_alerts(spark, folder):
+    return anomalies.cost_anomaly_alerts(_silver(spark, folder).trips)
+
+
+def fraud_risk_scoring(spark, folder):
+    s = _silver(spark, folder)
+    return fraud.fraud_risk_scoring(s.trips, s.payments, s.legs)
+
+
+def traveler_segments(spark, folder):
+    """Segments of all travelers of the archives, who come back over the years."""
+    return segments.traveler_segments(archives.merged_trips(archives.read_archives(spark, folder).trips))
+
+
+def audit_trend(spark, folder):
+    """Audits every archive on its own, all in one pass, and publishes how the values change from month to month."""
+    from viaduct.plans import history
+
+    past = archives.read_archives(spark, folder)
+    return _warehouse(spark).replace(trend.audit_trend(past, history.kept_silver(past)), trend.TREND_TABLE)
+
+
 # Jobs that write catalog tables --------------------------------------------------
 # These run against the session's warehouse database ``travel``.
 
@@ -383,6 +421,20 @@ def table_query(spark, folder):
     return jobs.read_gold(_warehouse(spark), "top_agencies_by_cost")
 
 
+def transformation_log(spark, folder):
+    """Logs every carried value of the raw tables with what became of it; returns the counts per table, column and outcome."""
+    raw = _raw(spark, folder)
+    return trace.outcome_counts(_warehouse(spark).replace(trace.transformation_log(raw), trace.LOG_TABLE), raw)
+
+
+def rejects_by_reason(spark, folder):
+    """Every rejected raw row once per reason, with its fields in their raw order."""
+    from viaduct.plans import jobs
+
+    silver_quarantine(spark, folder)
+    return jobs.rejects_by_reason(_warehouse(spark))
+
+
 def audit_report(spark, folder):
     """Publish the audit report over the raw tables and their accepted silver rows."""
     from viaduct.plans import jobs
