@@ -26,7 +26,7 @@ from viaduct.sources.catalog import (
     remove_own_folder,
     shared_dir,
 )
-from viaduct.sources.delimited import read_zip_members
+from viaduct.sources.delimited import BLOCK_SIZE, FIELDS, LINE, read_zip_members, with_extras
 from viaduct.travel import audit, rankings
 from viaduct.travel.model import ALL, member_name
 from viaduct.travel.silver import (
@@ -40,6 +40,7 @@ from viaduct.travel.silver import (
     read_raw_parquet,
 )
 
+RAW_REJECTS_TABLE = "raw_rejects"
 REJECTS_TABLE = "silver_rejects"
 REPORT_TABLE = "audit_report"
 
@@ -100,6 +101,31 @@ def raw_ingest(spark: SparkSession, archives: list[str] | str, warehouse: Wareho
     return spark.createDataFrame(_ingest(spark, archives, warehouse, year)[1], "table_name string, rows bigint")
 
 
+def raw_ingest_quarantine(spark: SparkSession, archives: list[str] | str, warehouse: Warehouse, year: str = "2025", block_size: int = BLOCK_SIZE) -> DataFrame:
+    """As ``raw_ingest``, for damaged archives: lines with too many fields go to ``raw_rejects`` and all others load.
+
+    ``raw_rejects`` holds table_name, fields (how many the line has) and line, its whole text. A row may take
+    ``block_size`` bytes. Returns table_name, rows (lines loaded) and rejected.
+    """
+    versions, rejects, counts = {}, [], []
+    with Scratch(spark, "ingest") as scratch:
+        for spec in ALL:
+            schema = with_extras(spec.raw_schema(), FIELDS, LINE)
+            read = read_zip_members(spark, archives, [member_name(spec, year)], schema, long_lines="keep", block_size=block_size)
+            lines = scratch.stage(read, spec.entity)
+            too_long = F.col(FIELDS) > len(spec.columns)
+            loaded, obs = _counted(lines.where(~too_long).select(*spec.raw_columns), f"load_{spec.raw_name}")
+            versions[spec] = warehouse.write_version(loaded, spec.raw_name)
+            rejects.append(lines.where(too_long).select(F.lit(spec.raw_name).alias("table_name"), F.col(FIELDS).alias("fields"), F.col(LINE).alias("line")))
+            counts.append((spec.raw_name, obs))
+        set_aside = warehouse.write_version(reduce(DataFrame.unionByName, rejects), RAW_REJECTS_TABLE)
+    for spec, path in versions.items():
+        warehouse.switch(spec.raw_name, path)
+    by_table = {r["table_name"]: r["count"] for r in warehouse.switch(RAW_REJECTS_TABLE, set_aside).groupBy("table_name").count().collect()}
+    report = [(name, int(obs.get["rows"]), by_table.get(name, 0)) for name, obs in counts]
+    return spark.createDataFrame(report, "table_name string, rows bigint, rejected bigint")
+
+
 def raw_tables(warehouse: Warehouse) -> RawTables:
     return RawTables(**{spec.entity: warehouse.table(spec.raw_name) for spec in ALL})
 

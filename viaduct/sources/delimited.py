@@ -131,19 +131,25 @@ def parse_delimited(
     yield from flush_odd()
 
 
+def _plain(path: str) -> str:
+    """A local path without Hadoop's 'file:' in front, which pyarrow doesn't take; other paths as they are."""
+    return "/" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else path
+
+
 def open_file(path: str):
     """A seekable binary file on any filesystem pyarrow knows (local, HDFS, S3, ...)."""
     from pyarrow import fs
 
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
+    path = _plain(path)
     filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
     return filesystem.open_input_file(inner)
 
 
-def _list_files(path: str) -> list[str]:
+def list_files(path: str) -> list[str]:
+    """The data files of a folder, by name, or a single file, on any filesystem pyarrow knows."""
     from pyarrow import fs
 
+    path = _plain(path)
     filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
     info = filesystem.get_file_info(inner)
     if info.type == fs.FileType.Directory:
@@ -176,7 +182,7 @@ class DelimitedReader(DataSourceReader):
             if members is not None:
                 parts.extend(_Input(p, m) for m in members)
             else:
-                parts.extend(_Input(f, None) for f in _list_files(p))
+                parts.extend(_Input(f, None) for f in list_files(p))
         return parts
 
     def read(self, partition: _Input):
