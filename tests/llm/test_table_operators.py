@@ -81,8 +81,8 @@ def test_jaccard_classes_equal_brute_force(spark, monkeypatch):
 
 
 def test_unlike_sets_with_partly_equal_numbers_keep_their_links(spark, monkeypatch):
-    number = jaccard_join._node
-    monkeypatch.setattr(jaccard_join, "_node", lambda s: number(s) >> 40 << 40)
+    number = jaccard_join.set_number
+    monkeypatch.setattr(jaccard_join, "set_number", lambda s: number(s) >> 40 << 40)
     texts = [" ".join(f"w{i}_{j}" for j in range(60)) for i in range(30)]
     texts += [f"{t} more{i}" for i, t in enumerate(texts)]  # a near copy of each
     found = jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
@@ -165,3 +165,16 @@ def test_urls_that_part_deep_in_their_paths_are_told_apart(spark):
     assert found["http://a.org/2025/1/1/casino/new"] == "block"
     assert found["http://a.org/2025/1/1/news/new"] == "allow"
     assert trap in found
+
+
+@pytest.mark.parametrize("lines, kept", [("AAAAAA", "AAA"), ("AAAAA", "AAAAA"), ("ABABABABABAB", "ABAB"), ("xABCyABCz", "xABCyz")])
+def test_a_run_that_repeats_in_its_own_document_stays_whole_once(spark, lines, kept):
+    text = {c: " ".join(f"{c}{i}" for i in range(20)) if c.isupper() else c for c in "ABCxyz"}
+    docs = spark.createDataFrame([(1, "\n".join(text[c] for c in lines))], "doc_id long, text string")
+    assert line_runs.delete_repeated_runs(docs, min_words=50).first()["text"] == "\n".join(text[c] for c in kept)
+
+
+def test_mixing_counts_words_whatever_separates_them(spark):
+    texts = ["a b c", "a\tb c", "a" + " " * 50 + "b", " \n", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.word_count()).collect()
+    assert [r[0] for r in rows] == [3, 3, 2, 0, 0]

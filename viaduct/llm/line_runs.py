@@ -5,7 +5,8 @@ start at each line: the name of a run follows from the names of its two halves,
 equal names everywhere in the corpus. Stepping down through the doubled lengths finds, at each
 line, the shortest run with ``min_words`` words and its name. Suffixes with one name share that run:
 they form a common-prefix interval, whose first member (smallest document id, then line) stays
-while the others are later copies. Runs are also read from their last line backwards, so that
+while the others are later copies. In the document of the first one, a later copy begins only after its end, so a
+run that repeats right away, or overlaps itself, stays whole once. Runs are also read from their last line backwards, so that
 neighbouring runs of an interval join into the maximal repeated run, up to its last short line.
 
 All of it is array expressions on single documents and one grouping by name; lines are never
@@ -72,7 +73,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     runs = stored(_runs(lines, min_words, False).unionByName(_runs(lines, min_words, True)), "line-runs")
     place = F.struct("doc_id", "first", "last")
     intervals = runs.groupBy("name", "words").agg(F.min(place).alias("original"), F.max(place).alias("final")).where("original != final").drop("final")
-    later = runs.join(intervals, ["name", "words"]).where(place != F.col("original"))
+    inside = (F.col("doc_id") == F.col("original.doc_id")) & (F.col("first") <= F.col("original.last"))
+    later = runs.join(intervals, ["name", "words"]).where(~inside)
     # Overlapping and adjacent runs of a document join into maximal ones.
     by_line = Window.partitionBy("doc_id").orderBy("first", "last")
     before = by_line.rowsBetween(Window.unboundedPreceding, -1)

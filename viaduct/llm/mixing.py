@@ -1,6 +1,6 @@
 """Temperature mixing: sources in flattened proportions, as block permutations under a token budget.
 
-A source with share p of all tokens gets the weight p**a, normalised. The exponent a, from 1 (as they
+Words stand for tokens, whose numbers no built-in function can tell. A source with share p of all tokens gets the weight p**a, normalised. The exponent a, from 1 (as they
 are) towards 0 (all alike), is narrowed down until the weights meet a target entropy or until no
 source is repeated more than allowed. The budget is the smallest that uses every document at
 least once, so nothing is dropped: the most over-weighted source is passed once, others several
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viaduct.llm.files import stored
+from viaduct.llm.line_runs import WORD
 
 #: Steps in which the partial pass of a source can end.
 BUCKETS = 1024
@@ -30,9 +31,8 @@ GRID, ROUNDS = 32, 4
 
 
 def word_count(text: str = "text") -> Column:
-    """Spaces between words plus one; 0 for NULL and blank texts."""
-    trimmed = F.trim(F.coalesce(F.col(text), F.lit("")))
-    return F.when(trimmed == "", 0).otherwise(F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1).cast("long")
+    """Words between white space of any kind; 0 for NULL and blank texts."""
+    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long")
 
 
 def _uniform(doc_id: Column, salt: Column) -> Column:
