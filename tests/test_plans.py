@@ -47,3 +47,18 @@ def test_rankings_collapse_children_before_joining_trips(spark, data_dir):
     # Payments are aggregated per trip (partial + final) before the join with trips.
     join_at = min(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
     assert "HashAggregate" in "\n".join(plan.splitlines()[join_at:])
+
+
+def test_tickets_are_numbered_once(spark, data_dir):
+    plan = _plan(q.surrogate_key(spark, os.path.join(data_dir, "sf0.001")))
+    windows = [line for line in plan.splitlines() if "Window [sum(_copies" in line]
+    assert len(windows) == 1 and plan.count("FileScan parquet") == 2  # the rows, and their hashes to size the buckets
+
+
+def test_children_are_counted_per_trip_before_they_meet_the_trips(spark, data_dir):
+    for fn in (q.check_foreign_key, q.audit_orphans):
+        lines = _plan(fn(spark, os.path.join(data_dir, "sf0.001"))).splitlines()
+        joins = [i for i, line in enumerate(lines) if "LeftOuter" in line]
+        assert len(joins) == 3, fn.__name__
+        for i in joins:
+            assert "HashAggregate(keys=[trip_id" in lines[i + 1] and "count(1)" in lines[i + 1]

@@ -67,13 +67,24 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, null_is_orphan: bool
     return unmatched if null_is_orphan else unmatched.where(F.col(key).isNotNull())
 
 
+def orphans_per_key(child: DataFrame, parent_keys: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """The keys of orphans with ``n``, their number; ``parent_keys`` holds each key at most once.
+
+    Children are counted first, so a hot key is one row in the join. An outer join keeps it that way: Spark would
+    move an anti join in front of the count.
+    """
+    keys = _names(key)
+    per_key = child.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    matched = per_key.join(parent_keys.select(*keys, F.lit(True).alias("_matched")), keys, "left")
+    return matched.where(F.col("_matched").isNull()).drop("_matched")
+
+
 def count_orphans(child: DataFrame, parent: DataFrame, key: str, null_is_orphan: bool = True) -> DataFrame:
-    """One row with ``rows``, the number of orphans. Children are counted per key first, so a hot key is one row in the join."""
-    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    unmatched = per_key.join(_parent_keys(parent, key), key, "left_anti")
+    """One row with ``rows``, the number of orphans."""
+    unmatched = orphans_per_key(child, _parent_keys(parent, key), key)
     if not null_is_orphan:
         unmatched = unmatched.where(F.col(key).isNotNull())
-    return unmatched.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"))
+    return unmatched.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"))
 
 
 def has_parent_flag(child: DataFrame, parent_keys: DataFrame, key: str | Sequence[str], flag: str = "_has_parent", **salting) -> DataFrame:

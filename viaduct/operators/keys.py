@@ -11,11 +11,11 @@ Plan, all distributed:
 2. Hash each distinct row into one of ``buckets`` buckets (a fixed constant,
    independent of the cluster) and number rows inside a bucket by sorting on
    all columns; a running sum of copies gives each row its id range.
-3. Bucket sizes (one row per bucket, so bounded by ``buckets``) turn into
-   offsets with a window over that tiny table and are broadcast back.
-4. Each distinct row expands into its ``copies`` ids. Rows with more than
-   ``chunk`` copies first split into chunks that are spread over tasks, so no
-   task materialises an unbounded array.
+3. Bucket sizes (one row per bucket, so bounded by ``buckets``) are counted from
+   the rows' hashes alone, without moving rows, turn into offsets with a window
+   over that tiny table and are broadcast back.
+4. Each distinct row expands into its ``copies`` ids, in chunks that are spread
+   over tasks, so that no task writes or holds all copies of a frequent row.
 """
 
 from __future__ import annotations
@@ -33,33 +33,18 @@ _CHUNK = "_chunk"
 def number_rows(df: DataFrame, id_column: str, buckets: int = 4096, chunk: int = 1 << 16) -> DataFrame:
     """``df`` plus ``id_column`` (bigint): each row gets a distinct id in 1..N."""
     cols = df.columns
-    distinct = (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias(_COPIES))
-        .withColumn(_BUCKET, F.pmod(F.xxhash64(*cols), F.lit(buckets)))
-    )
-    in_bucket = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in cols]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    distinct = distinct.withColumn(_END, F.sum(_COPIES).over(in_bucket))
+    bucket = F.pmod(F.xxhash64(*cols), F.lit(buckets)).alias(_BUCKET)
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES)).select("*", bucket)
+    in_bucket = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    distinct = distinct.withColumn(_END, F.sum(_COPIES).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    sizes = distinct.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("_size"))
+    sizes = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
 
-    placed = distinct.join(F.broadcast(offsets), _BUCKET).withColumn(
-        _FIRST, F.col("_offset") + F.col(_END) - F.col(_COPIES) + F.lit(1)
-    )
-
-    small = placed.where(F.col(_COPIES) <= F.lit(chunk)).withColumn(
-        id_column, F.explode(F.sequence(F.col(_FIRST), F.col(_FIRST) + F.col(_COPIES) - F.lit(1)))
-    )
-    big = (
-        placed.where(F.col(_COPIES) > F.lit(chunk))
-        .withColumn(_CHUNK, F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(_COPIES) - 1) / F.lit(chunk)))))
-        .repartition(_BUCKET, _CHUNK)
-    )
-    start = F.col(_FIRST) + F.col(_CHUNK) * F.lit(chunk)
-    stop = F.least(F.col(_FIRST) + F.col(_COPIES) - F.lit(1), start + F.lit(chunk - 1))
-    big = big.withColumn(id_column, F.explode(F.sequence(start, stop)))
-    return small.select(*cols, id_column).unionByName(big.select(*cols, id_column))
+    first = F.col("_offset") + F.col(_END) - F.col(_COPIES) + 1
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(_COPIES) - 1) / chunk))
+    placed = distinct.join(F.broadcast(offsets), _BUCKET).select(*cols, _COPIES, _BUCKET, first.alias(_FIRST), F.explode(chunks).alias(_CHUNK))
+    start = F.col(_FIRST) + F.col(_CHUNK) * chunk
+    stop = F.least(F.col(_FIRST) + F.col(_COPIES) - 1, start + (chunk - 1))
+    return placed.repartition(_BUCKET, _CHUNK).select(*cols, F.explode(F.sequence(start, stop)).alias(id_column))

@@ -20,8 +20,8 @@ from viaduct.operators.grouping import folded_aggregate, rows, total
 #: Yearly growth rates that are considered, as logarithms, and how far agencies' rates typically lie apart.
 GROWTH = np.linspace(-0.5, 0.5, 201)
 GROWTH_SPREAD = 0.08
-#: An agency's month factors are drawn towards 1 as if so many average years had been seen as well.
-FLAT_YEARS = 2.0
+#: An agency's month factors are drawn towards 1 as if so many even years had been seen as well.
+FLAT_YEARS = 1.0
 #: An agency's mean cost is drawn towards that of all agencies as if it had so many more trips at their mean.
 AVERAGE_TRIPS = 300
 
@@ -33,10 +33,10 @@ def fit_and_extend(trips: np.ndarray, growth: float | None = None) -> tuple[floa
     """
     years = trips.reshape(-1, 12)
     factor = (years.sum(axis=0) / max(years.sum() / 12, 1e-9) * len(years) + FLAT_YEARS) / (len(years) + FLAT_YEARS)
-    level, time = (years / factor).ravel(), (np.arange(trips.size) + 0.5) / 12
-    curves = np.exp(GROWTH[:, None] * time)
-    scale = curves @ level / (curves**2).sum(axis=1)
-    errors = ((level - scale[:, None] * curves) ** 2).sum(axis=1)
+    season, time = np.tile(factor, len(years)), (np.arange(trips.size) + 0.5) / 12
+    curves = np.exp(GROWTH[:, None] * time) * season
+    scale = trips.sum() / curves.sum(axis=1)  # every curve has as many trips in all
+    errors = ((trips - scale[:, None] * curves) ** 2 / season).sum(axis=1)  # months with more trips scatter more
     noise = max(errors.min() / max(1, trips.size - 2), 1e-9)
     penalty = 0 if growth is None else ((GROWTH - growth) / GROWTH_SPREAD) ** 2
     best = (errors / noise + penalty).argmin()

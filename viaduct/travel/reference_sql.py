@@ -561,3 +561,14 @@ AUDIT_REPORT = " UNION ALL ".join([
     _report_part("profile_bad_dates", "'raw_trips'", "coalesce(start_date, '') || ' | ' || coalesce(end_date, '')", "n",
                  "NULL", PROFILE_BAD_DATES),
 ])
+
+# One archive: its tables stand for the raw tables -------------------------------------
+
+ACCEPTED_TRIPS = _with("SELECT * FROM acc_trips")
+
+TRIP_OVERVIEW = _with("""
+SELECT trip_id, total_cost,
+  (SELECT count(*) FROM acc_tickets x WHERE x.trip_id = t.trip_id) AS tickets,
+  (SELECT count(*) FROM acc_payments x WHERE x.trip_id = t.trip_id) AS payments,
+  (SELECT count(*) FROM acc_legs x WHERE x.trip_id = t.trip_id) AS legs
+FROM acc_trips t""")

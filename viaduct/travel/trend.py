@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from viaduct.functions import contains_any, has_bad_shape
 from viaduct.operators.audit import Rule
 from viaduct.operators.grouping import exact_aggregate, folded_aggregate, rows
+from viaduct.operators.joins import orphans_per_key
 from viaduct.travel.archives import MONTH
 from viaduct.travel.audit import PROFILE_ROWS, child_rules, raw_format_rules, trip_rules
 from viaduct.travel.model import ALL, CHILDREN, REDACTION_TERMS, TRIPS
@@ -37,13 +38,6 @@ def _rules(section: str, suite: list[Rule]) -> dict[tuple[str, str, str], Column
     return {(section, r.table, r.rule_id): r.measure() for r in suite}
 
 
-def _orphans(child: DataFrame, trips: DataFrame) -> DataFrame:
-    """export_month and n: each archive's child rows without a trip in it, counted per trip before the join."""
-    keys = [MONTH, "trip_id"]
-    per_trip = child.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return per_trip.join(trips.select(*keys), keys, "left_anti").groupBy(MONTH).agg(F.sum("n").alias("n"))
-
-
 def _frequencies(df: DataFrame, column: str) -> DataFrame:
     return folded_aggregate(df, [MONTH, column], [rows("n")], folded=[column])
 
@@ -74,7 +68,8 @@ def audit_values(archives: RawTables, accepted: Silver) -> DataFrame:
         measure(accepted.of(spec), {("row_counts", spec.silver_name, spec.silver_name): counted, kept: -counted} | suites[spec])
     for spec in CHILDREN:
         key = ("orphans", spec.silver_name, spec.silver_name)
-        parts.append(_orphans(accepted.of(spec), accepted.trips).select(MONTH, F.inline(F.array(_entry(*key, F.col("n"))))))
+        orphans = orphans_per_key(accepted.of(spec), accepted.trips, [MONTH, "trip_id"])
+        parts.append(orphans.select(MONTH, F.inline(F.array(_entry(*key, F.col("n"))))))
         expected.append(key)
     # Archives without rows in a table count 0 there. Raw minus silver rows add up to the reconciled difference.
     months = reduce(DataFrame.union, [archives.of(spec).select(MONTH) for spec in ALL]).distinct()
