@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -43,6 +44,8 @@ from viaduct.travel.silver import (
 RAW_REJECTS_TABLE = "raw_rejects"
 REJECTS_TABLE = "silver_rejects"
 REPORT_TABLE = "audit_report"
+#: Rankings that are computed at the same time.
+GOLD_AT_ONCE = 4
 
 
 class RefreshError(RuntimeError):
@@ -152,7 +155,8 @@ def staged_quarantine(raw: RawTables, scratch: Scratch, within: Sequence[str] =
 COUNTS_SCHEMA = "table_name string, reason string, rows bigint"
 
 
-def _quarantined(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> tuple[Silver, list[tuple[str, str, int]]]:
+def quarantine_to_tables(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> tuple[Silver, list[tuple[str, str, int]]]:
+    """Writes the accepted rows and the rejects; returns the silver tables and (table_name, reason, rows)."""
     with Scratch(spark, "quarantine") as scratch:
         staged = staged_quarantine(raw, scratch)
         counts = [tuple(r) for r in staged.counts().collect()]  # a few rows per table
@@ -169,7 +173,7 @@ def silver_quarantine(spark: SparkSession, raw: RawTables, warehouse: Warehouse)
     All four tables are classified (children against accepted trips) and staged
     before any silver table is replaced. Returns table_name, reason, rows.
     """
-    return spark.createDataFrame(_quarantined(spark, raw, warehouse)[1], COUNTS_SCHEMA)
+    return spark.createDataFrame(quarantine_to_tables(spark, raw, warehouse)[1], COUNTS_SCHEMA)
 
 
 def silver_refresh(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
@@ -281,12 +285,16 @@ def rejects_by_reason(warehouse: Warehouse) -> DataFrame:
 
 def gold_publish(spark: SparkSession, silver: Silver, warehouse: Warehouse) -> DataFrame:
     """Materializes the seven rankings as gold_NAME tables with a vw_gold_NAME view each."""
-    published = []
-    for name, df in rankings.gold_tables(silver).items():
-        counted, obs = _counted(df, f"gold_{name}")
+
+    def publish(name: str, ranking: DataFrame) -> tuple[str, int]:
+        counted, obs = _counted(ranking, f"gold_{name}")
         warehouse.replace(counted, f"gold_{name}")
         warehouse.publish_view(f"vw_gold_{name}", f"gold_{name}")
-        published.append((name, int(obs.get["rows"])))
+        return name, int(obs.get["rows"])
+
+    # The rankings don't depend on each other, and none of them keeps a cluster busy to its end.
+    with ThreadPoolExecutor(GOLD_AT_ONCE) as pool:
+        published = list(pool.map(lambda item: publish(*item), rankings.gold_tables(silver).items()))
     return spark.createDataFrame(published, "name string, rows bigint")
 
 
@@ -329,7 +337,7 @@ def full_refresh(spark: SparkSession, archive: str, warehouse: Warehouse, year:
 
     run("table_create", lambda: table_create(spark, warehouse))
     raw, tables = run("raw_ingest", lambda: _ingest(spark, archive, warehouse, year))
-    silver, counts = run("silver_quarantine", lambda: _quarantined(spark, raw, warehouse))
+    silver, counts = run("silver_quarantine", lambda: quarantine_to_tables(spark, raw, warehouse))
     gold = run("gold_publish", lambda: gold_publish(spark, silver, warehouse).collect())
     specs = {spec.entity: spec for spec in ALL}
     report = run("audit_report", lambda: publish_audit_report(spark, lambda e: raw.of(specs[e]), lambda e: silver.of(specs[e]), warehouse))

@@ -421,6 +421,14 @@ def table_query(spark, folder):
     return jobs.read_gold(_warehouse(spark), "top_agencies_by_cost")
 
 
+def silver_repair(spark, folder):
+    """Mends the raw tables and converts them; counts what was repaired, accepted and rejected."""
+    from viaduct.plans import repair
+    from viaduct.sources.catalog import Warehouse
+
+    return repair.silver_repair(spark, _raw(spark, folder), Warehouse(spark, database="travel_repaired"))
+
+
 def transformation_log(spark, folder):
     """Logs every carried value of the raw tables with what became of it; returns the counts per table, column and outcome."""
     raw = _raw(spark, folder)
