@@ -55,7 +55,7 @@ RESULT = "agency string, year int, forecast double, spent double, expected doubl
 
 
 def no_forecast(spark: SparkSession) -> DataFrame:
-    """The empty result of a history without archives."""
+    """The empty result of a history of less than two whole years."""
     return spark.createDataFrame([], RESULT)
 
 

@@ -355,8 +355,10 @@ def annual_budget_forecast(spark, folder):
     first, last = past.agg(F.min("export_month"), F.max("export_month")).first()
     if first is None:
         return forecast.no_forecast(spark)
-    last_year = int(last[:4]) - (last[5:] < "12")
-    return forecast.annual_budget_forecast(archives.merged_trips(past), int(first[:4]) + (first[5:] > "01"), last_year)
+    first_year, last_year = int(first[:4]) + (first[5:] > "01"), int(last[:4]) - (last[5:] < "12")
+    if last_year <= first_year:
+        return forecast.no_forecast(spark)
+    return forecast.annual_budget_forecast(archives.merged_trips(past), first_year, last_year)
 
 
 def route_distance_costs(spark, folder):
