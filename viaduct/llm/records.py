@@ -24,6 +24,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -64,6 +65,10 @@ def unframe(data: memoryview | bytes, at: int) -> tuple[bytes, int]:
     return payload, end + 4
 
 
+#: Chunks that a worker remembers: about 150 MB. The library takes most of the time, and only for new ones.
+REMEMBERED = 600_000
+
+
 class TextEncoder:
     """Whole texts to ids with the ``tokenizers`` library, each distinct chunk encoded once."""
 
@@ -74,11 +79,11 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        self.memo = ChunkMemo(self._encode_chunks)
+        self.memo = ChunkMemo(self._encode_chunks, REMEMBERED)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        kind = f"<u{self.width}"
-        return [np.array(e.ids, kind).tobytes() for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        kind = "H" if self.width == 2 else "I"
+        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         return self.memo.encode_texts(texts)
