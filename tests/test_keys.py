@@ -36,10 +36,12 @@ def test_salted_join_equals_plain_join(spark):
     child = spark.createDataFrame(
         [("h", i) for i in range(12)] + [("h", 0), ("a", 1), (None, 2), ("x", 3)], "k string, v int")
     parent = spark.createDataFrame([("h", "P"), ("a", "A"), ("a", "A2"), ("z", "Z")], "k string, p string")
-    for how in ("inner", "left"):
+    for how in ("inner", "left", "left_anti"):
         plain = Counter(tuple(r) for r in child.join(parent, "k", how).collect())
         salted = Counter(tuple(r) for r in salted_join(child, parent, "k", how, hot_rows=5).collect())
         assert salted == plain
+    both = salted_join(child.withColumn("m", F.lit(1)), parent.withColumn("m", F.lit(1)), ["k", "m"], hot_rows=5)
+    assert both.count() == child.join(parent, "k").count()
     flags = Counter(tuple(r) for r in has_parent_flag(child, parent.select("k").distinct(), "k", hot_rows=5).collect())
     assert flags[("x", 3, False)] == 1 and flags[(None, 2, False)] == 1 and flags[("h", 0, True)] == 2
     pc = join_parent_child(parent, child, "k", hot_rows=5)
