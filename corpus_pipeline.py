@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viaduct.llm import bpe, jaccard_join, line_runs, mixing, toxicity
-from viaduct.llm.files import stored
+from viaduct.llm.files import copied_if_small, stored
 
 TOXIC_FROM = 0.7
 
@@ -43,8 +43,12 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each class of near duplicates; repeated rows count as one."""
     classes = jaccard_join.similar_documents(docs, num=8, den=10, words=5)
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    ids = classes.groupBy(F.col("doc_id").alias("_id")).agg(F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("_stays"), F.count("*").alias("_rows"))
+    # Most documents stay and have an id of their own; their texts needn't move.
+    marks = copied_if_small(stored(ids.where("NOT _stays OR _rows > 1").select("_id", "_stays"), "marked-ids"))
+    marked = docs.join(marks, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    repeated = marked.where("_stays").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return marked.where("_stays IS NULL").select(*docs.columns).unionByName(repeated)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

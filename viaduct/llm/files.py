@@ -37,7 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 #: A table of ids with at most so many rows is copied to every executor instead of shuffling texts to it.
-COPIED_ROWS = 500_000
+COPIED_ROWS = 4_000_000
 
 
 def copied_if_small(ids: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Equal shingle sets are one node from the start. A set with too many shingles that no other set has can't
 be similar to any; a part of the universe of shingles is counted to find and settle these. Every other set
 gives the keys of ``set_keys``, under which similar sets must meet. Sets that meet, directly or through others, form a cluster of candidates, and
-only within clusters are sets compared, exactly. Clusters of more than ``BLOCK`` sets are ordered by set
+only within clusters are sets compared, exactly. Keys of very few shingles would chain most of a corpus into one cluster, so each
+of them makes a cluster of its own, unless its sets are together already. Clusters of more than ``BLOCK`` sets are ordered by set
 size and compared in tiles of two blocks. A first pass compares neighbouring blocks. The second one
 leaves out blocks whose sizes rule out similar sets, and blocks that the first pass has already joined
 into one component: a large group of near copies costs little more than its size, and no link between
@@ -100,14 +101,14 @@ def _neighbours(sets: DataFrame, tasks: int) -> DataFrame:
 
 
 def _unsettled(places: DataFrame, num: int, den: int) -> DataFrame:
-    """node and task for the tiles that the first pass has left open. Needs node, cluster, block, n (set size) and component."""
+    """cluster, node and task for the tiles that the first pass has left open. Needs node, cluster, block, n (set size) and component."""
     blocks = places.groupBy("cluster", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most"))
     other = blocks.select(*[F.col(c).alias(f"{c}2") for c in blocks.columns])
     pairs = blocks.join(other, (F.col("cluster") == F.col("cluster2")) & (F.col("block") + 1 < F.col("block2")))
     settled = (F.col("low") == F.col("high2")) & (F.col("high") == F.col("low2"))
     may_link = F.col("least2") * num <= F.col("most") * den
     tiles = pairs.where(may_link & ~settled).select("cluster", F.concat_ws("-", "cluster", "block", "block2").alias("task"), F.explode(F.array("block", "block2")).alias("block"))
-    return places.select("node", "cluster", "block").join(tiles, ["cluster", "block"]).select("node", "task")
+    return places.select("node", "cluster", "block").join(tiles, ["cluster", "block"]).select("cluster", "node", "task")
 
 
 def similar_documents(docs: DataFrame, num: int = 9, den: int = 10, words: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -140,10 +141,20 @@ def similar_documents(docs: DataFrame, num: int = 9, den: int = 10, words: int =
     open_sets = scanned.where("n > 0").join(alone, "node", "left").where(F.coalesce("alone", F.lit(0)) <= may_lack)
     chosen = stored(open_sets.groupBy("node", "n").agg(F.min("doc_id").alias("doc_id")), "open-sets")
     texts = source.join(copied_if_small(chosen), "doc_id")
-    keys = stored(texts.select("node", F.explode(keys_of("text")).alias("key")), "set-keys")
-    meeting = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("key", "first")
-    clusters = stored(components(keys.join(meeting, "key").select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "cluster"), "clusters")
-    return named_classes(scanned, exact_links(clusters, chosen, source, hasher, num, den))
+    keys = texts.select("node", F.explode(keys_of("text")).alias("key"))
+    return named_classes(scanned, exact_links(candidate_clusters(keys), chosen, source, hasher, num, den))
+
+
+def candidate_clusters(keys: DataFrame) -> DataFrame:
+    """cluster and node for the sets that meet others under a key; ``keys``: key, node."""
+    in_order = Window.partitionBy("key").orderBy("node")  # so the first is known without holding the others
+    meetings = stored(keys.withColumn("first", F.min("node").over(in_order)).where("node != first"), "meetings")
+    weak = F.col("key").bitwiseAND(F.lit(1)) == 1
+    clusters = stored(components(meetings.where(~weak).select(F.col("node").alias("a"), F.col("first").alias("b"))).select(F.col("component").alias("cluster"), "node"), "clusters")
+    members = meetings.where(weak).select("key", F.explode(F.array("node", "first")).alias("node")).distinct()
+    members = stored(members.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")), "weak-meetings")
+    apart = members.groupBy("key").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low != high").select("key")
+    return stored(clusters.unionByName(members.join(apart, "key", "left_semi").select(F.col("key").alias("cluster"), "node")), "all-clusters")
 
 
 def named_classes(scanned: DataFrame, links: DataFrame) -> DataFrame:
@@ -175,14 +186,15 @@ def exact_links(clusters: DataFrame, chosen: DataFrame, source: DataFrame, hashe
 
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
     by_size = Window.partitionBy("cluster").orderBy("n", "node")
+    stand_for = ["cluster", "node"]  # a set may be in several clusters
     block = F.floor((F.row_number().over(by_size) - 1) / BLOCK).cast("int")
     places = stored(chosen.join(clusters, "node").join(sizes, "cluster").withColumn("block", block), "candidates")
-    texts = source.join(copied_if_small(places), "doc_id").dropDuplicates(["node"])
+    texts = source.join(copied_if_small(places), "doc_id").dropDuplicates(stand_for)
     sets = stored(texts.select("cluster", "node", "text").mapInArrow(shingled, "cluster long, node long, shingles array<bigint>"), "candidate-sets")
-    near = _neighbours(sets.join(places.select("node", "block", "members"), "node"), places.count() // BLOCK)
+    near = _neighbours(sets.join(places.select(*stand_for, "block", "members"), stand_for), places.count() // BLOCK)
     first = stored(_compare(near, num, den), "links")
     large = places.where(F.col("members") > 2 * BLOCK)
     if large.isEmpty():
         return first
     joined = stored(large.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node")), "joined")
-    return first.unionByName(_compare(sets.join(_unsettled(joined, num, den), "node"), num, den))
+    return first.unionByName(_compare(sets.join(_unsettled(joined, num, den), stand_for), num, den))

@@ -10,6 +10,8 @@ candidates that meet by chance.
 
 Sets of different bands can be similar as well, so a set near a band's lower end also gives keys of the
 band below.
+
+Keys of at most ``WEAK`` elements are odd numbers, all others even ones: many unlike sets may meet under the former.
 """
 
 from __future__ import annotations
@@ -22,6 +24,11 @@ import numpy as np
 BAND = 1.5
 #: What a chance meeting in a segment of no elements costs, in keys.
 MEETING_COST = 300.0
+#: Sets that agree in so few elements of a segment often do so by chance.
+WEAK = 2
+#: With so many segments for deletions, of ``FILLED`` elements each, similar sets agree in at least one that isn't
+#: weak: the chance that they don't is smaller than that of equal hashes (2**-64). Their weak keys are left out.
+MANY_SEGMENTS, FILLED = 120, 5
 SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,6 +73,10 @@ def allocation(band: int, num: int, den: int) -> tuple[int, int]:
     return deleting, max(0, needed - 2 * deleting)
 
 
+def _marked(keys: np.ndarray, elements: np.ndarray) -> np.ndarray:
+    return (keys & ~np.uint64(1)) | (elements <= WEAK).astype(np.uint64)
+
+
 def segment_keys(elements: np.ndarray, num: int, den: int) -> np.ndarray:
     """All keys of a set of distinct hashes."""
     size, keys = len(elements), []
@@ -78,11 +89,14 @@ def segment_keys(elements: np.ndarray, num: int, den: int) -> np.ndarray:
         # A sum stands for a segment's elements, so leaving one out is a subtraction.
         total = np.zeros(deleting + plain, np.uint64)
         np.add.at(total, segment, spread)
+        held = np.bincount(segment, minlength=deleting + plain)
         label = _mix(np.arange(deleting + plain, dtype=np.uint64) + np.uint64(band << 32))
         open_units = difference(size, num, den) + 1  # smaller sets of a band differ in fewer elements and need fewer segments
         deleted = min(deleting, (open_units + 1) // 2)
         used = deleted + min(plain, max(0, open_units - 2 * deleted))
-        keys.append(_mix(total[:used] + label[:used]))
+        keys.append(_marked(_mix(total[:used] + label[:used]), held[:used]))
         inside = segment < deleted
-        keys.append(_mix(total[segment[inside]] - spread[inside] + label[segment[inside]]))
+        keys.append(_marked(_mix(total[segment[inside]] - spread[inside] + label[segment[inside]]), held[segment[inside]] - 1))
+        if deleted >= MANY_SEGMENTS and size >= FILLED * (deleting + plain):
+            keys[-2:] = [k[k & np.uint64(1) == 0] for k in keys[-2:]]
     return np.unique(np.concatenate(keys))
