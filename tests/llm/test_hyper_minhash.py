@@ -74,3 +74,11 @@ def test_estimates_are_corrected_for_chance():
         first, second = (hyper_minhash.registers(s)[None] for s in sets)
         estimate = hyper_minhash.estimated_similarity(first, second, *(np.array([float(size)]) for _ in sets))[0]
         assert abs(estimate - shared / (2 * size - shared)) < 0.12
+
+
+def test_leaders_of_one_group_need_no_further_pairs(spark):
+    """Members of a group that first met different leaders are together through these, so shared bands add nothing."""
+    elements = np.random.default_rng(5).integers(0, 1 << 48, 200, dtype=np.uint64)
+    sets = spark.createDataFrame([(n, len(elements), bytearray(hyper_minhash.registers(elements).tobytes())) for n in range(1, 5)], "node long, n int, sketch binary")
+    bands = spark.createDataFrame([(10, 1, 1), (10, 2, 1), (20, 2, 2), (20, 3, 2), (30, 1, 1), (30, 4, 1), (40, 3, 3), (40, 4, 3)], "key long, node long, leader long")
+    assert sorted(map(tuple, hyper_minhash._related_candidates(bands, sets).collect())) == [(2, 1), (3, 2), (4, 1)]

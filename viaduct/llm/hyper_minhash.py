@@ -98,7 +98,9 @@ def _related_candidates(bands: DataFrame, sets: DataFrame) -> DataFrame:
     """Similar pairs that hold together what shares a band; ``bands`` has a row (key, node, leader) for each member of each."""
     first = bands.groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("b")).where("a != b")
     joined = stored(_related(first, sets), "first-candidates")
-    grouped = bands.join(joined.withColumnRenamed("a", "node"), "node", "left").withColumn("group", F.coalesce("b", "node")).drop("b")
+    # Members of a large group may have different first leaders; what these have in common joins them as well.
+    groups = stored(components(joined), "groups")
+    grouped = bands.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     leading = grouped.where("node = leader").select("key", F.col("group").alias("leading"))
     apart = grouped.join(leading, "key").where(F.col("group") != F.col("leading"))
     others = apart.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
