@@ -29,16 +29,19 @@ from viaduct.sources.catalog import (
 )
 from viaduct.sources.delimited import BLOCK_SIZE, FIELDS, LINE, read_zip_members, with_extras
 from viaduct.travel import audit, rankings
-from viaduct.travel.model import ALL, member_name
+from viaduct.travel.model import ALL, CHILDREN, member_name
 from viaduct.travel.silver import (
     Quarantine,
     RawTables,
     Silver,
+    accepted_trip_ids,
+    classify_child,
     classify_trips,
+    orphan_ids,
     project,
-    quarantine,
     raw_path,
     read_raw_parquet,
+    repeated_trip_ids,
 )
 
 RAW_REJECTS_TABLE = "raw_rejects"
@@ -140,16 +143,18 @@ def silver_tables(warehouse: Warehouse) -> Silver:
 # Transform ---------------------------------------------------------------------
 
 def staged_quarantine(raw: RawTables, scratch: Scratch, within: Sequence[str] = ()) -> Quarantine:
-    """The quarantine of the raw tables, each classified once and kept in ``scratch``."""
-    trips = scratch.stage(classify_trips(raw.trips, within), "trips")
-    lazy = quarantine(raw, trips=trips, within=within)
-    return Quarantine(
-        trips=trips,
-        tickets=scratch.stage(lazy.tickets, "tickets"),
-        payments=scratch.stage(lazy.payments, "payments"),
-        legs=scratch.stage(lazy.legs, "legs"),
-        within=lazy.within,
-    )
+    """The quarantine of the raw tables, each classified once and kept in ``scratch``.
+
+    Only ids are shuffled to find repeated trips and orphans; the rows themselves, with their long texts, stay in place.
+    """
+    repeated = scratch.stage(repeated_trip_ids(raw.trips, within), "repeated-trips")
+    trips = scratch.stage(classify_trips(raw.trips, within, repeated), "trips")
+    accepted = accepted_trip_ids(trips, within)
+    children = {}
+    for spec in CHILDREN:
+        orphans = scratch.stage(orphan_ids(raw.of(spec), accepted, within), f"orphans-{spec.entity}")
+        children[spec.entity] = scratch.stage(classify_child(raw.of(spec), spec, accepted, within, orphans), spec.entity)
+    return Quarantine(trips=trips, **children, within=tuple(within))
 
 
 COUNTS_SCHEMA = "table_name string, reason string, rows bigint"
