@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from viaduct.sources.catalog import (
     Scratch,
+    Stages,
     Warehouse,
     fingerprint,
     finished_folder,
@@ -142,8 +143,8 @@ def silver_tables(warehouse: Warehouse) -> Silver:
 
 # Transform ---------------------------------------------------------------------
 
-def staged_quarantine(raw: RawTables, scratch: Scratch, within: Sequence[str] = ()) -> Quarantine:
-    """The quarantine of the raw tables, each classified once and kept in ``scratch``.
+def staged_quarantine(raw: RawTables, scratch: Stages, within: Sequence[str] = ()) -> Quarantine:
+    """The quarantine of the raw tables, each classified once and kept in ``scratch`` under its entity's name.
 
     Only ids are shuffled to find repeated trips and orphans; the rows themselves, with their long texts, stay in place.
     """
@@ -237,30 +238,28 @@ def materialized_quarantine(spark: SparkSession, folder: str) -> Transformed:
     the raw files (names, lengths, modification times) and of the transform's
     code. Later queries over the same raw files read it instead of re-running
     the quarantine; a change to any raw file or rule gives a new fingerprint.
-    Each attempt writes a folder of its own and the counts last, so an attempt
-    counts as finished only when these are complete, on any kind of storage.
+    Rows are stored once, as classified: accepted and rejected ones are told
+    apart when they are read. Each attempt writes a folder of its own and the
+    counts last, so an attempt counts as finished only when these are complete,
+    on any kind of storage.
     """
     key = fingerprint(spark, [raw_path(folder, spec) for spec in ALL], salt=_transform_code_digest())
     target = f"{shared_dir(spark).rstrip('/')}/viaduct-silver/{key}"
     done = finished_folder(spark, target, "_counts/_SUCCESS")
     if done is None:
-        raw = read_raw_parquet(spark, folder)
         done = f"{target}/{uuid.uuid4().hex}"
         try:
-            with Scratch(spark, "silver") as scratch:
-                staged = staged_quarantine(raw, scratch)
-                for spec in ALL:
-                    staged.accepted(spec).write.parquet(f"{done}/{spec.silver_name}")
-                staged.rejected_all().write.parquet(f"{done}/{REJECTS_TABLE}")
-                staged.counts().coalesce(1).write.parquet(f"{done}/_counts")
+            kept = Stages(spark, done)
+            kept.stage(staged_quarantine(read_raw_parquet(spark, folder), kept).counts().coalesce(1), "_counts")
         except BaseException:
             remove_own_folder(spark, done)
             raise
-    read = spark.read.parquet
+    kept = Stages(spark, done)
+    judged = Quarantine(**{spec.entity: kept.staged(spec.entity) for spec in ALL})
     return Transformed(
-        silver=Silver(*(read(f"{done}/{spec.silver_name}") for spec in ALL)),
-        rejects=read(f"{done}/{REJECTS_TABLE}"),
-        counts=read(f"{done}/_counts"),
+        silver=Silver(*(judged.accepted(spec) for spec in ALL)),
+        rejects=judged.rejected_all(),
+        counts=kept.staged("_counts"),
     )
 
 
