@@ -5,6 +5,7 @@ import tempfile
 import uuid
 import zipfile
 from collections import Counter
+from threading import Barrier
 
 import pytest
 from golden import golden_raw
@@ -48,6 +49,19 @@ def _content(df):
     return Counter(tuple(freeze(v) for v in r) for r in df.collect())
 
 
+def test_members_of_an_archive_are_loaded_side_by_side(spark, tmp_path):
+    class Meeting(Warehouse):
+        all_here = Barrier(len(ALL), timeout=60)
+
+        def write_version(self, *args, **options):
+            self.all_here.wait()
+            return super().write_version(*args, **options)
+
+    wh = Meeting(spark, database=f"e2e_{uuid.uuid4().hex[:8]}")
+    loaded = {r.table_name: r.rows for r in jobs.raw_ingest(spark, _archive(spark, str(tmp_path)), wh).collect()}
+    assert loaded == {spec.raw_name: golden_raw(spark).of(spec).count() for spec in ALL}
+
+
 def test_full_refresh_is_repeatable(spark):
     folder = tempfile.mkdtemp(prefix="run-e2e-", dir="/tmp")
     archive = _archive(spark, folder)

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from viaduct.sources.catalog import (
     shared_dir,
 )
 from viaduct.sources.delimited import BLOCK_SIZE, FIELDS, LINE, read_zip_members, with_extras
+from viaduct.spec import TableSpec
 from viaduct.travel import audit, rankings
 from viaduct.travel.model import ALL, CHILDREN, member_name
 from viaduct.travel.silver import (
@@ -45,6 +47,8 @@ from viaduct.travel.silver import (
     repeated_trip_ids,
 )
 
+T = TypeVar("T")
+
 RAW_REJECTS_TABLE = "raw_rejects"
 REJECTS_TABLE = "silver_rejects"
 REPORT_TABLE = "audit_report"
@@ -69,6 +73,12 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _at_once(load: Callable[[TableSpec], T], specs: Sequence[TableSpec]) -> dict[TableSpec, T]:
+    """What ``load`` returns for each table. An archive's member is read by one task, so members are read side by side."""
+    with ThreadPoolExecutor(len(specs)) as pool:
+        return dict(zip(specs, pool.map(load, specs), strict=True))
+
+
 # Extract ------------------------------------------------------------------------
 
 def table_create(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -89,11 +99,12 @@ def table_create(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, archives: list[str] | str, warehouse: Warehouse, year: str) -> tuple[RawTables, list[tuple[str, int]]]:
-    versions = {}
-    for spec in ALL:
+    def load(spec: TableSpec) -> tuple[str, Observation]:
         df = read_zip_members(spark, archives, [member_name(spec, year)], spec.raw_schema(), long_lines="fail")
         counted, obs = _counted(df, f"ingest_{spec.raw_name}")
-        versions[spec] = (warehouse.write_version(counted, spec.raw_name), obs)
+        return warehouse.write_version(counted, spec.raw_name), obs
+
+    versions = _at_once(load, ALL)
     raw = RawTables(**{spec.entity: warehouse.switch(spec.raw_name, path) for spec, (path, _) in versions.items()})
     return raw, [(spec.raw_name, int(obs.get["rows"])) for spec, (_, obs) in versions.items()]
 
@@ -116,10 +127,13 @@ def raw_ingest_quarantine(spark: SparkSession, archives: list[str] | str, wareho
     """
     versions, rejects, counts = {}, [], []
     with Scratch(spark, "ingest") as scratch:
-        for spec in ALL:
+
+        def load(spec: TableSpec) -> DataFrame:
             schema = with_extras(spec.raw_schema(), FIELDS, LINE)
             read = read_zip_members(spark, archives, [member_name(spec, year)], schema, long_lines="keep", block_size=block_size)
-            lines = scratch.stage(read, spec.entity)
+            return scratch.stage(read, spec.entity)
+
+        for spec, lines in _at_once(load, ALL).items():
             too_long = F.col(FIELDS) > len(spec.columns)
             loaded, obs = _counted(lines.where(~too_long).select(*spec.raw_columns), f"load_{spec.raw_name}")
             versions[spec] = warehouse.write_version(loaded, spec.raw_name)
