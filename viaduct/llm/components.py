@@ -11,17 +11,34 @@ from viaduct.llm.files import stored
 def components(edges: DataFrame) -> DataFrame:
     """node and component (its smallest node) for every node that an edge (columns a and b) touches.
 
-    Every round takes over the smallest label among a node's neighbours and then that label's own
-    label, so distances halve; each round is written out, and lineage doesn't grow. No edges give no rows.
+    Every round, each node points to its smallest neighbour and takes over the last node that pointers lead to from
+    there. Edges are then drawn between what was taken over, and those within one group are dropped. So most edges
+    are followed once, not in every round; each step is written out, and lineage doesn't grow. No edges give no rows.
     """
-    edges = stored(edges.where("a != b").select("a", "b").distinct(), "graph-edges")
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component")), "graph-labels")
+    edges, labels = stored(edges.where("a != b").select("a", "b").distinct(), "graph-edges"), None
     while True:
-        neighbour = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("component").alias("near"))
-        nearer = labels.join(neighbour, labels["node"] == neighbour["a"]).select("node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        jump = nearer.select(F.col("node").alias("at"), F.col("component").alias("beyond"))
-        labels = stored(nearer.join(jump, nearer["component"] == jump["at"], "left").select("node", "old", F.least("component", "beyond").alias("component")), "graph-labels")
-        if labels.where("old != component").isEmpty():
-            return labels.select("node", "component")
-        labels = labels.select("node", "component")
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component"))
+        taken = _followed(stored(nearest, "graph-nearest"))
+        labels = taken if labels is None else stored(_replaced(labels, "component", taken), "graph-labels")
+        edges = stored(_replaced(_replaced(edges, "a", taken), "b", taken).where("a != b").distinct(), "graph-edges")
+        if edges.isEmpty():
+            return labels
+
+
+def _replaced(df: DataFrame, column: str, taken: DataFrame) -> DataFrame:
+    """``df`` with the nodes in ``column`` replaced by their components in ``taken``, where they have one."""
+    new = taken.select(F.col("node").alias("_old"), F.col("component").alias("_new"))
+    joined = df.join(new, F.col(column) == F.col("_old"), "left")
+    return joined.select(*[F.coalesce("_new", column).alias(column) if c == column else c for c in df.columns])
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """``pointers`` (node, component) to the end of each chain; every step doubles how far they reach."""
+    while True:
+        # Few nodes are pointed to that point on themselves.
+        onward = pointers.where("node != component")
+        passed = onward.join(pointers.select(F.col("component").alias("node")).distinct(), "node", "left_semi")
+        if passed.isEmpty():
+            return pointers
+        pointers = stored(_replaced(pointers, "component", passed), "graph-pointers")
