@@ -59,7 +59,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, source, the token ids of the whole text and their number."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = bpe.encode_documents(docs.select("doc_id", "source", "text"), ranks)
+    encoded = bpe.encode_documents(docs.select("doc_id", "source", F.col("text").alias("ids")), ranks, text="ids")
     return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"))
 
 

@@ -14,7 +14,7 @@ an output column is replaced.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viaduct.llm.chunks import ChunkMemo
 from viaduct.llm.files import read_small_file
@@ -155,7 +156,7 @@ class TokenBytes:
 
 
 def _in_slices(function: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Array:
-    """``function`` of a column, applied to few rows at a time: a worker never holds more of them in Python's own form."""
+    """``function`` of a column, applied to few rows at a time, so that what it makes on the way stays small."""
     return pa.concat_arrays([function(column.slice(i, SLICE)) for i in range(0, max(1, len(column)), SLICE)])
 
 
@@ -170,19 +171,6 @@ def _bytes_for(data: bytes) -> TokenBytes:
     return TokenBytes(parse_ranks(data))
 
 
-def encoder(spark: SparkSession, ranks_path: str, pattern: str = PATTERN):
-    """A column function: text to an array of token ids."""
-    data = spark.sparkContext.broadcast(read_small_file(spark, ranks_path))
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        replay = _replay_for(data.value, pattern)
-        return _in_slices(lambda rows: replay.encode_texts(rows.to_pylist()), texts)
-
-    # Columns made from the ids would otherwise each encode the text anew.
-    return encode.asNondeterministic()
-
-
 def decoder(spark: SparkSession, ranks_path: str):
     """A column function: an array of token ids to the bytes they stand for."""
     data = spark.sparkContext.broadcast(read_small_file(spark, ranks_path))
@@ -194,10 +182,28 @@ def decoder(spark: SparkSession, ranks_path: str):
     return decode
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, text: str | Column = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of each whole text in the column ``ids``."""
-    column = F.col(text) if isinstance(text, str) else text
-    return docs.withColumn(ids, encoder(docs.sparkSession, ranks_path)(column))
+def encoded_slices(batches: Iterator[pa.RecordBatch], at: int, replay: MergeReplay) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, few at a time, with ids in place of the texts in column number ``at``."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, SLICE):
+            rows = batch.slice(i, SLICE)
+            yield rows.set_column(at, batch.schema.names[at], replay.encode_texts(rows.column(at).to_pylist()))
+
+
+def encode_documents(docs: DataFrame, ranks_path: str, text: str | Column = "text", ids: str = "ids", pattern: str = PATTERN) -> DataFrame:
+    """``docs`` with the token ids of each whole text in the column ``ids``.
+
+    With the same name for both, the ids take the place of the texts. Ids leave the worker a few rows at a time.
+    """
+    data = docs.sparkSession.sparkContext.broadcast(read_small_file(docs.sparkSession, ranks_path))
+    texts = docs.withColumn(ids, F.col(text) if isinstance(text, str) else text)
+    at = texts.columns.index(ids)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return encoded_slices(batches, at, _replay_for(data.value, pattern))
+
+    fields = [T.StructField(ids, T.ArrayType(T.IntegerType())) if f.name == ids else f for f in texts.schema]
+    return texts.mapInArrow(encode, T.StructType(fields))
 
 
 def decode_documents(docs: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

@@ -32,9 +32,9 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_replay_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document to token ids and decodes them again: number of ids, and digests of the ids and of the decoded bytes."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = table(spark, folder, "documents").select("doc_id", F.col("text").alias("ids"))
     ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
+    decoded = bpe.decode_documents(bpe.encode_documents(docs, ranks, text="ids"), ranks)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
