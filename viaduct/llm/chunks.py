@@ -38,13 +38,14 @@ class ChunkMemo:
     """Encodes texts chunk by chunk and remembers the codes of chunks seen before.
 
     ``encode`` turns a list of chunks into one ``bytes`` code each. Once more than ``limit`` chunks are
-    remembered, only those of the latest lot stay, so a worker's memory doesn't grow with the
-    corpus; results never depend on it.
+    remembered, only those of the latest lot stay and those that several lots had, so a worker's memory doesn't
+    grow with the corpus; results never depend on it. Where the latter fill most of the memory, they have to prove themselves anew.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 300_000):
         self.encode, self.limit = encode, limit
         self.codes: dict[str, bytes] = {}
+        self.proven: set[str] = set()
 
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """One code per text: the joined codes of its chunks (a missing text counts as empty)."""
@@ -53,10 +54,16 @@ class ChunkMemo:
     def _encode_lot(self, texts: list[str | None]) -> list[bytes]:
         parts = [cut(t or "") for t in texts]
         heads = self.encode([p.pop(0) for p in parts])
-        new = list(set(itertools.chain.from_iterable(parts)).difference(self.codes))
+        distinct = set(itertools.chain.from_iterable(parts))
+        new = list(distinct.difference(self.codes))
+        self.proven.update(distinct.difference(new))
         self.codes.update(zip(new, self.encode([" " + c for c in new]), strict=True))
         code = self.codes.__getitem__
         out = [head + b"".join(map(code, p)) for head, p in zip(heads, parts, strict=True)]
         if len(self.codes) > self.limit:
-            self.codes = {c: code(c) for c in set(itertools.chain.from_iterable(parts))}
+            self.codes = {c: code(c) for c in self.proven | distinct}
+            if 4 * len(self.codes) > 3 * self.limit:
+                self.proven = set()
+                if len(self.codes) > self.limit:
+                    self.codes = {c: code(c) for c in distinct}
         return out
