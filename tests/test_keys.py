@@ -29,6 +29,15 @@ def test_assignment_does_not_depend_on_partitioning(spark):
     assert a == b == c
 
 
+def test_rows_are_shuffled_once_unless_one_has_very_many_copies(spark):
+    df = _rows(spark)
+
+    def shuffles(**sizes):
+        return number_rows(df, "id", buckets=16, **sizes)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert shuffles() == 1 < shuffles(chunk=2)
+
+
 def test_salted_join_equals_plain_join(spark):
     from viaduct.operators.joins import has_parent_flag, join_parent_child, salted_join
 
