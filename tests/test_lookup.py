@@ -1,5 +1,7 @@
 """Wide rows are marked by short lists of keys without being shuffled."""
 
+from collections import Counter
+
 from viaduct.operators import joins
 from viaduct.travel.silver import classify_child, orphan_ids
 from viaduct.travel.model import PAYMENTS
@@ -28,3 +30,15 @@ def test_stored_orphans_give_the_same_reasons(spark):
     plain = classify_child(raw, PAYMENTS, trips)
     stored = classify_child(raw, PAYMENTS, trips, orphans=orphan_ids(raw, trips))
     assert sorted(map(repr, stored.select("trip_id", "reasons").collect())) == sorted(map(repr, plain.select("trip_id", "reasons").collect()))
+
+
+def test_only_rows_with_copies_are_shuffled_to_find_distinct_ones(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", "1"), ("a", "1"), (None, "1"), ("1", None), (None, None), (None, None), ("b", "2")], "k string, v string")
+    repeated = joins.repeated_contents(rows).localCheckpoint()
+    plain = Counter(tuple(r) for r in rows.distinct().collect())
+    found = joins.distinct_rows(rows, repeated)
+    assert Counter(tuple(r) for r in found.collect()) == plain
+    single = found._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "LeftAnti" in single and "Aggregate" not in single
+    monkeypatch.setattr(joins, "COPIED_KEYS", 0)
+    assert Counter(tuple(r) for r in joins.distinct_rows(rows, repeated).collect()) == plain

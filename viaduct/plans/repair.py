@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viaduct.functions import parse_dayfirst_date, parse_locale_decimal
-from viaduct.operators.joins import salted_join
+from viaduct.operators.joins import distinct_rows, lookup_join, repeated_contents
 from viaduct.plans.jobs import quarantine_to_tables
 from viaduct.sources.catalog import Scratch, Warehouse
 from viaduct.spec import DATE, DECIMAL, TableSpec
@@ -48,17 +48,21 @@ def mend_values(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return fixed.select(*values, F.array_compact(F.array(*changes)).alias(REPAIRS))
 
 
-def mend_trip_ids(child: DataFrame, trips: DataFrame) -> DataFrame:
-    """``child`` (from ``mend_values``) with ids that match no trip, but do once trimmed and filled up with zeros, replaced by these."""
+def found_trip_ids(child: DataFrame, trips: DataFrame) -> DataFrame:
+    """The ids of ``child`` that match no trip, but do once trimmed and filled up with zeros: trip_id and ``_found``, each once."""
     known = trips.select("trip_id").distinct()
     text = F.trim("trip_id")
     filled = F.when(F.length(text) < ID_LENGTH, F.lpad(text, ID_LENGTH, "0")).otherwise(text)
     # Ids are compared once each, however many rows carry them.
     lost = child.select("trip_id").distinct().join(known, "trip_id", "left_anti").where(F.col("trip_id").isNotNull()).select("trip_id", filled.alias("_found"))
-    found = lost.join(known.withColumnRenamed("trip_id", "_found"), "_found").select("trip_id", "_found")
+    return lost.join(known.withColumnRenamed("trip_id", "_found"), "_found").select("trip_id", "_found")
+
+
+def mend_trip_ids(child: DataFrame, found: DataFrame) -> DataFrame:
+    """``child`` (from ``mend_values``) with the ids in ``found`` (stored ``found_trip_ids``) replaced by those of their trips."""
     change = F.struct(F.lit("trip_id").alias("name"), F.lit("trip_id").alias("column_name"), F.col("trip_id").alias("old_value"), F.col("_found").alias("new_value"))
     repairs = F.when(F.col("_found").isNotNull(), F.array_append(REPAIRS, change)).otherwise(F.col(REPAIRS))
-    joined = salted_join(child, found, "trip_id", "left").withColumn(REPAIRS, repairs)
+    joined = lookup_join(child, found, "trip_id").withColumn(REPAIRS, repairs)
     return joined.withColumn("trip_id", F.coalesce("_found", "trip_id")).select(*child.columns)
 
 
@@ -69,9 +73,11 @@ def silver_repair(spark: SparkSession, raw: RawTables, warehouse: Warehouse) ->
     repaired), accepted and rejected.
     """
     with Scratch(spark, "repair") as scratch:
-        mended = {TRIPS: scratch.stage(mend_values(raw.trips.distinct(), TRIPS), "trips")}
+        trips = distinct_rows(raw.trips, scratch.stage(repeated_contents(raw.trips), "repeated"))
+        mended = {TRIPS: scratch.stage(mend_values(trips, TRIPS), "trips")}
         for spec in CHILDREN:
-            mended[spec] = scratch.stage(mend_trip_ids(mend_values(raw.of(spec), spec), raw.trips), spec.entity)
+            found = scratch.stage(found_trip_ids(raw.of(spec), raw.trips), f"found-{spec.entity}")
+            mended[spec] = scratch.stage(mend_trip_ids(mend_values(raw.of(spec), spec), found), spec.entity)
         logs = [df.select(F.lit(spec.raw_name).alias("table_name"), "trip_id", F.inline(REPAIRS)) for spec, df in mended.items()]
         log = warehouse.replace(reduce(DataFrame.unionByName, logs), LOG_TABLE)
         repaired = RawTables(**{spec.entity: df.drop(REPAIRS) for spec, df in mended.items()})
