@@ -3,8 +3,9 @@
 from collections import Counter
 
 from viaduct.operators import joins
+from viaduct.travel.archives import accepted_trips
 from viaduct.travel.silver import classify_child, orphan_ids
-from viaduct.travel.model import PAYMENTS
+from viaduct.travel.model import PAYMENTS, TRIPS
 
 
 def test_lookup_leaves_rows_in_place_unless_the_list_is_long(spark, monkeypatch):
@@ -42,3 +43,17 @@ def test_only_rows_with_copies_are_shuffled_to_find_distinct_ones(spark, monkeyp
     assert "LeftAnti" in single and "Aggregate" not in single
     monkeypatch.setattr(joins, "COPIED_KEYS", 0)
     assert Counter(tuple(r) for r in joins.distinct_rows(rows, repeated).collect()) == plain
+
+
+def test_trips_of_archives_are_judged_in_place(spark):
+    values = {"agency": "A", "start_date": "01/02/2024", "end_date": "03/02/2024"}
+    keys = [("2024-02", "1"), ("2024-02", "2"), ("2024-02", "2"), ("2024-03", "2")]
+    past = spark.createDataFrame([(m, *(i if c == "trip_id" else values.get(c, "5") for c in TRIPS.raw_columns)) for m, i in keys], ["export_month", *TRIPS.raw_columns])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        accepted = accepted_trips(past)
+        assert "SortMergeJoin" not in accepted._jdf.queryExecution().executedPlan().toString()
+        assert {(r["export_month"], r["trip_id"]) for r in accepted.collect()} == {("2024-02", "1"), ("2024-03", "2")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
